@@ -19,6 +19,8 @@ _LENIENT_NUMBER = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 # digits, then an optional Z or +hh:mm / -hh:mm offset.
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+# Standard JSON only: bare NaN and Infinity tokens make the text invalid.
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
 
 def decode_utf8(value: Column) -> Column:
@@ -31,10 +33,15 @@ def parse_payload(raw_json: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Co
 
     Missing keys and JSON null give NULL; extra keys are ignored; keys match
     case-sensitively. A number read into a STRING field keeps its text; a wrongly typed
-    value (``"3"`` for an INT) nulls only that field. Text that is not a JSON object
-    (malformed, truncated, an array, plain text) gives NULL in every field.
+    value (``"3"`` for an INT) nulls only that field. Text that is not exactly one JSON
+    object (malformed, truncated, trailing text, an array, plain text, empty) gives NULL.
+
+    The text is parsed once, wrapped as a one-element JSON array: the array parse
+    rejects anything after the object, which a plain struct parse would ignore.
     """
-    return F.from_json(raw_json, schema, {"mode": "PERMISSIVE"})
+    wrapped = F.concat(F.lit("["), raw_json, F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(schema), _STRICT_JSON)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def lenient_int(text: Column) -> Column:

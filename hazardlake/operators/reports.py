@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hazardlake.config import KNOWN_DISASTER_TYPES, KNOWN_REGIONS, KNOWN_STATIONS
 from hazardlake.functions.lookups import disaster_risk, region_type, response_time_mins, station_type
+from hazardlake.functions.parsing import parse_payload
 from hazardlake.functions.severity import expected_level
 from hazardlake.functions.timeutil import MICROS_PER_HOUR, seconds_between, utc_date
 from hazardlake.operators.windows import trailing_count
@@ -274,8 +276,8 @@ def lateness_quantiles_approx(silver: DataFrame, accuracy: int = 10_000) -> Data
 
 def aftershock_backfill(silver: DataFrame) -> DataFrame:
     """The drifted aftershock_probability field, recovered from raw JSON where it is a number."""
-    numbers_only = {"allowNonNumericNumbers": "false"}
-    field = F.from_json(F.col("raw_json"), "aftershock_probability DOUBLE", numbers_only)["aftershock_probability"]
+    schema = T.StructType([T.StructField("aftershock_probability", T.DoubleType())])
+    field = parse_payload(F.col("raw_json"), schema)["aftershock_probability"]
     return (
         silver.select("sensor_id", "event_ts", field.alias("aftershock_probability"))
         .where(F.col("aftershock_probability").isNotNull())
