@@ -51,6 +51,12 @@ def sf01() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf1() -> str:
+    """The largest folder: 20,000 sensor readings."""
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     """Small tables with NULLs, repeated rows and repeated keys."""
