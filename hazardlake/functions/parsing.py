@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from hazardlake.config import PAYLOAD_SCHEMA
 
 # Optional sign, digits, optional fraction, surrounded by optional white space.
-_LENIENT_NUMBER = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+_LENIENT_NUMBER = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
 
 # ISO-8601 date-time: date, T or space, time with an optional fraction of up to six
 # digits, then an optional Z or +hh:mm / -hh:mm offset.
@@ -51,7 +51,7 @@ def lenient_int(text: Column) -> Column:
     values outside the INT range give NULL.
     """
     whole = F.regexp_extract(text, _LENIENT_NUMBER, 1)
-    return F.when(text.rlike(_LENIENT_NUMBER), whole.try_cast(T.IntegerType()))
+    return F.nullif(whole, F.lit("")).try_cast(T.IntegerType())
 
 
 def parse_event_time(text: Column) -> Column:

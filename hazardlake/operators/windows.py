@@ -12,7 +12,7 @@ their shuffle has run and broadcasts them only when they are below its threshold
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions.timeutil import MICROS_PER_HOUR, floor_div
@@ -20,6 +20,11 @@ from hazardlake.functions.timeutil import MICROS_PER_HOUR, floor_div
 _NULL_SAFE_SUFFIX = "_s"
 
 
+def _point(at: Column, weight: int, kind: int) -> Column:
+    """One point of the ordered count: its time, whether it counts, and its kind."""
+    return F.struct(at.alias("_t"), F.lit(weight).alias("_w"), F.lit(kind).alias("_kind"))
+
+
 def trailing_count(
     events: DataFrame,
     key: str,
@@ -32,23 +37,25 @@ def trailing_count(
     """For each row, the rows of the same key with time in ``(ts - span, ts]``.
 
     The row itself and rows at the same instant count; NULL keys match each other.
-    Computed as C(ts) - C(ts - span), where C(x) counts the key's rows at or before x,
-    evaluated with bucketed running sums. ``id_columns`` must identify a row; the result
-    holds them, ``key`` and the count.
+    Computed as C(ts) - C(ts - span), where C(x) counts the key's rows at or before x.
+    Each row becomes three points in one pass (itself, a probe at ts and a probe at
+    ts - span); a running count inside each (key, time bucket) plus the carry from the
+    key's earlier buckets gives C at every probe. ``id_columns`` must identify a row;
+    the result holds them, ``key`` and the count.
     """
-    base = events.select(*dict.fromkeys([*id_columns, key]), F.unix_micros(F.col(ts)).alias("_t"))
-    data = base.select(F.col(key).alias("_k"), F.col("_t"), F.lit(1).alias("_w"), F.lit(0).alias("_kind"),
-                       *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in id_columns])
-    upper = base.select(F.col(key).alias("_k"), F.col("_t"), F.lit(0).alias("_w"), F.lit(1).alias("_kind"),
-                        *id_columns)
-    lower = base.select(F.col(key).alias("_k"), (F.col("_t") - F.lit(span_micros)).alias("_t"), F.lit(0).alias("_w"),
-                        F.lit(2).alias("_kind"), *id_columns)
-    points = data.unionByName(upper).unionByName(lower).withColumn("_b", floor_div(F.col("_t"), bucket_micros))
+    t = F.unix_micros(F.col(ts))
+    points = events.select(
+        *id_columns,
+        F.col(key).alias("_k"),
+        F.explode(F.array(_point(t, 1, 0), _point(t, 0, 1), _point(t - F.lit(span_micros), 0, 2))).alias("_p"),
+    ).select(*id_columns, "_k", "_p.*")
+    points = points.withColumn("_b", floor_div(F.col("_t"), bucket_micros))
 
     # Rows at the same instant: data first, so a probe counts every row at its instant.
     local = Window.partitionBy("_k", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     points = points.withColumn("_local", F.sum("_w").over(local))
 
+    # Same partitioning as the window, so the bucket totals need no shuffle of their own.
     totals = points.groupBy("_k", "_b").agg(F.sum("_w").alias("_n"))
     carry = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
@@ -65,9 +72,9 @@ def trailing_count(
     at = joined.select(*id_columns, "_k", "_kind", (F.col("_carry") + F.col("_local")).alias("_c"))
     upper_t = F.max(F.when(F.col("_kind") == 1, F.col("_c")))
     lower_t = F.max(F.when(F.col("_kind") == 2, F.col("_c")))
-    return at.groupBy(*id_columns).agg(
-        F.first("_k", ignorenulls=True).alias(key), (upper_t - lower_t).cast("bigint").alias(result)
-    )
+    # The key depends on the row, so grouping by it too keeps the aggregate hash-based.
+    counted = at.groupBy(*id_columns, "_k").agg((upper_t - lower_t).cast("bigint").alias(result))
+    return counted.withColumnRenamed("_k", key)
 
 
 def prior_running_max(
