@@ -118,3 +118,18 @@ def serve_gold(
     refresh(spark, database)
     create_views(spark, database)
     return spark.table(f"{_quote(database)}.bi_fact_disaster")
+
+
+def scan_dim_region(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """Every row of the region dimension, through its BI view."""
+    return spark.table(f"{_quote(database)}.bi_dim_region")
+
+
+def scan_dim_station(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """Every row of the station dimension, through its BI view."""
+    return spark.table(f"{_quote(database)}.bi_dim_station")
+
+
+def fact_row_count(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """The smoke check after a load: rows of the registered fact table."""
+    return spark.table(f"{_quote(database)}.fact_disaster").selectExpr("count(*) AS fact_rows")

@@ -25,6 +25,20 @@ AVAILABLE_NOW = {"availableNow": True}
 CAPTURE_COPY_DELAY = "1 hour"
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disks instead of the JVM heap.
+
+    Deduplication and dimension state grow with the keys seen; RocksDB spills them to
+    disk and checkpoints only changes. Set it before a checkpoint's first run: a
+    checkpoint keeps the provider it was started with.
+    """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger: dict, fmt: str,
           partition_by: list[str] | None = None) -> StreamingQuery:
     writer = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazardlake.config import BRONZE_COLUMNS
 from hazardlake.operators.ingest import flatten_payload
 from hazardlake.streaming import live
-from hazardlake.streaming.layers import run_to_end, run_together, start_gold, start_silver
+from hazardlake.streaming.layers import run_to_end, run_together, start_gold, start_silver, use_rocksdb_state
 
 DAY = "2024-01-02"
 CLOCK = dt.datetime(2024, 1, 2, 12, 0, 0)
@@ -118,3 +118,16 @@ def test_run_together_stops_siblings_on_failure(spark, folder):
     with pytest.raises(Exception, match="sink unavailable"):
         run_together([failing, running], timeout_seconds=120)
     assert not running.isActive
+
+
+def test_rocksdb_state_store(spark, folder):
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state(spark)
+    try:
+        inbox, silver, ckpt = f"{folder}/bronze", f"{folder}/silver", f"{folder}/_ckpt/silver"
+        for readings in RUNS:
+            _bronze_rows(spark, readings).write.mode("append").parquet(inbox)
+            run_to_end(start_silver(spark, inbox, silver, ckpt))
+        assert {_key(r) for r in spark.read.parquet(silver).collect()} == EXPECTED
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
