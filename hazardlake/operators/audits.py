@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazardlake.config import ALERT_TOPIC, DEDUP_KEYS, FUTURE_TOLERANCE_MINUTES, PAYLOAD_FIELDS
 from hazardlake.functions.parsing import decode_utf8, lenient_int, parse_event_time
 from hazardlake.functions.severity import in_range_flag
-from hazardlake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, seconds_between
+from hazardlake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, seconds_between, utc_date
 from hazardlake.operators.ingest import MESSAGE_KEY, flatten_payload, select_topic
 from hazardlake.operators.quality import annotate, filter_rejected, is_clean
 from hazardlake.operators.windows import prior_running_max
@@ -188,3 +188,44 @@ def layer_row_accounting(messages: DataFrame, topic: str = ALERT_TOPIC) -> DataF
         _figure("duplicate_rows").alias("duplicate_rows"),
         _figure("silver_rows").alias("silver_rows"),
     )
+
+
+def station_reject_profile(annotated: DataFrame) -> DataFrame:
+    """Per station: bronze rows, rejected rows and the failed test behind them.
+
+    A row can fail more than one test, so the reason columns may add up to more than
+    ``rejected_rows``. Points at stations whose firmware or clock misbehaves.
+    """
+    failed = ~is_clean()
+    return annotated.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count(F.when(failed, 1)).alias("rejected_rows"),
+        F.count(F.when(F.col("dq_flag") == "MISSING_SENSOR", 1)).alias("missing_sensor"),
+        F.count(F.when(F.col("dq_flag") == "MISSING_TIME", 1)).alias("missing_time"),
+        F.count(F.when(F.col("dq_flag") == "CORRUPT_JSON", 1)).alias("corrupt_json"),
+        F.count(F.when(F.col("threat_valid") == 0, 1)).alias("bad_threat"),
+        F.count(F.when(F.col("time_valid") == 0, 1)).alias("bad_time"),
+    )
+
+
+def sensor_clock_drift(bronze: DataFrame) -> DataFrame:
+    """Per station and UTC broker day: how far sensor clocks run ahead of the broker.
+
+    skew is event time minus broker time in seconds (positive means ahead). Rows whose
+    event time cannot be read are left out. A drifting clock shows as a mean skew that
+    moves day by day before readings start failing the future check.
+    """
+    ts = parse_event_time(F.col("event_time"))
+    rows = bronze.select(
+        "station_id", utc_date(F.col("kafka_timestamp")).alias("date"),
+        (F.unix_micros(ts) - F.unix_micros(F.col("kafka_timestamp"))).alias("_skew_us"),
+    ).where(F.col("_skew_us").isNotNull())
+    per_second = F.lit(float(MICROS_PER_SECOND))
+    return rows.groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("parsed_rows"),
+        (F.sum("_skew_us").cast("double") / F.count(F.lit(1)) / per_second).alias("avg_skew_seconds"),
+        (F.max("_skew_us").cast("double") / per_second).alias("max_ahead_seconds"),
+        F.count(F.when(F.col("_skew_us") > F.lit(FUTURE_TOLERANCE_MINUTES * 60 * MICROS_PER_SECOND), 1)).alias(
+            "ahead_rows"
+        ),
+    )

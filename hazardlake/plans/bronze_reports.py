@@ -46,6 +46,14 @@ def watermark_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.watermark_late_rows(_bronze(spark, data_dir))
 
 
+def station_reject_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.station_reject_profile(annotate(_bronze(spark, data_dir)))
+
+
+def sensor_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.sensor_clock_drift(_bronze(spark, data_dir))
+
+
 def reject_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the rejected, annotated bronze rows to a quarantine table and read it back."""
     out = out or table_path(new_run_folder(spark, "reject_quarantine"), "quarantine")
