@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from hazardlake.config import ALERT_TOPIC, DEDUP_KEYS, FUTURE_TOLERANCE_MINUTES, PAYLOAD_FIELDS
 from hazardlake.functions.parsing import decode_utf8, lenient_int, parse_event_time
 from hazardlake.functions.severity import in_range_flag
-from hazardlake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, seconds_between, utc_date
+from hazardlake.functions.timeutil import MICROS_PER_SECOND, seconds_between, utc_date
 from hazardlake.operators.ingest import MESSAGE_KEY, flatten_payload, select_topic
 from hazardlake.operators.quality import annotate, filter_rejected, is_clean
-from hazardlake.operators.windows import prior_running_max
+from hazardlake.operators.windows import GLOBAL_BUCKET_MICROS, prior_running_max
 
 _LATE_MINUTES = 15
 
@@ -122,7 +122,7 @@ def arrival_lateness_profile(
 
 
 def watermark_late_rows(
-    bronze: DataFrame, delay_minutes: int = _LATE_MINUTES, bucket_micros: int = MICROS_PER_HOUR
+    bronze: DataFrame, delay_minutes: int = _LATE_MINUTES, bucket_micros: int = GLOBAL_BUCKET_MICROS
 ) -> DataFrame:
     """Valid rows a watermark would drop if rows were processed in broker-time order.
 

@@ -17,7 +17,7 @@ from hazardlake.functions.lookups import disaster_risk, region_type, response_ti
 from hazardlake.functions.parsing import parse_payload
 from hazardlake.functions.severity import expected_level
 from hazardlake.functions.timeutil import MICROS_PER_HOUR, seconds_between, utc_date
-from hazardlake.operators.windows import trailing_count
+from hazardlake.operators.windows import KEYED_BUCKET_MICROS, trailing_count
 
 
 def _count_if(cond: Column) -> Column:
@@ -129,7 +129,7 @@ def hazard_rank_by_region(silver: DataFrame) -> DataFrame:
     return grouped.withColumn("hazard_rank", F.dense_rank().over(within).cast("int"))
 
 
-def rolling_critical_24h(silver: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def rolling_critical_24h(silver: DataFrame, bucket_micros: int = KEYED_BUCKET_MICROS) -> DataFrame:
     """For each critical reading, critical readings of its station in the last 24 hours."""
     critical = silver.where(F.col("critical_flag") == 1).select("sensor_id", "event_ts", "station_id")
     counted = trailing_count(

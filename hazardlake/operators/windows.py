@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlake.functions.timeutil import MICROS_PER_HOUR, floor_div
+from hazardlake.functions.timeutil import MICROS_PER_MINUTE, floor_div
+
+# Default bucket widths. A window task holds one key's rows of one bucket (or all rows
+# of one bucket for the unkeyed running maximum), so buckets must be narrow enough for
+# the hottest key at full scale; the carry tables grow only with the time span.
+KEYED_BUCKET_MICROS = 5 * MICROS_PER_MINUTE
+GLOBAL_BUCKET_MICROS = MICROS_PER_MINUTE
 
 _NULL_SAFE_SUFFIX = "_s"
 
@@ -31,7 +37,7 @@ def trailing_count(
     ts: str,
     span_micros: int,
     id_columns: list[str],
-    bucket_micros: int = MICROS_PER_HOUR,
+    bucket_micros: int = KEYED_BUCKET_MICROS,
     result: str = "trailing_count",
 ) -> DataFrame:
     """For each row, the rows of the same key with time in ``(ts - span, ts]``.
@@ -82,7 +88,7 @@ def prior_running_max(
     order_ts: str,
     value_ts: str,
     result: str,
-    bucket_micros: int = MICROS_PER_HOUR,
+    bucket_micros: int = GLOBAL_BUCKET_MICROS,
 ) -> DataFrame:
     """Add, to every row, the largest ``value_ts`` among rows with a strictly earlier ``order_ts``.
 
