@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.config import ALERT_TOPIC, DEDUP_KEYS, FUTURE_TOLERANCE_MINUTES, PAYLOAD_FIELDS
-from hazardlake.functions.parsing import decode_utf8, lenient_int, parse_event_time
+from hazardlake.functions.parsing import decode_utf8, lenient_int, parse_event_time, parse_payload
 from hazardlake.functions.severity import in_range_flag
 from hazardlake.functions.timeutil import MICROS_PER_SECOND, seconds_between, utc_date
 from hazardlake.operators.ingest import MESSAGE_KEY, flatten_payload, select_topic
@@ -96,8 +96,13 @@ def unparsable_event_times(bronze: DataFrame) -> DataFrame:
 
 
 def schema_drift_keys(bronze: DataFrame, expected: list[str] = PAYLOAD_FIELDS) -> DataFrame:
-    """Top-level JSON keys beyond the expected ones: rows holding each and first broker time."""
-    keys = F.array_distinct(F.json_object_keys(F.col("raw_json")))
+    """Top-level JSON keys beyond the expected ones: rows holding each and first broker time.
+
+    Only text that is exactly one JSON object counts; Spark's key listing alone would
+    also accept an object followed by trailing text.
+    """
+    is_object = parse_payload(F.col("raw_json")).isNotNull()
+    keys = F.when(is_object, F.array_distinct(F.json_object_keys(F.col("raw_json"))))
     exploded = bronze.select(F.explode(keys).alias("field"), "kafka_timestamp")
     return (
         exploded.where(~F.col("field").isin(expected))

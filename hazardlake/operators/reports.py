@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from hazardlake.config import KNOWN_DISASTER_TYPES, KNOWN_REGIONS, KNOWN_STATIONS
 from hazardlake.functions.lookups import disaster_risk, region_type, response_time_mins, station_type
 from hazardlake.functions.parsing import parse_payload
-from hazardlake.functions.severity import expected_level
+from hazardlake.functions.severity import expected_level, night_flag
 from hazardlake.functions.timeutil import MICROS_PER_HOUR, seconds_between, utc_date
 from hazardlake.operators.windows import KEYED_BUCKET_MICROS, trailing_count
 
@@ -103,12 +103,12 @@ def daily_region_trend(silver: DataFrame) -> DataFrame:
 
 
 def hourly_profile(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("hour").agg(
+    grouped = silver.groupBy("hour").agg(
         F.count(F.lit(1)).alias("events"),
         _critical().alias("critical_events"),
         _mean(F.col("threat_index_int")).alias("avg_threat"),
-        F.max("night_flag").cast("int").alias("night_flag"),
     )
+    return grouped.withColumn("night_flag", night_flag(F.col("hour")))
 
 
 def station_daily_load(silver: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from hazardlake.config import PAYLOAD_FIELDS
+from hazardlake.operators.audits import schema_drift_keys
 from hazardlake.operators.ingest import to_bronze
 from hazardlake.plans import streams
 
@@ -139,3 +140,17 @@ def test_bronze_ingest_matches_brute_force(spark, request, folder):
 def test_batch_bronze_equals_stream(spark, odd):
     capture = spark.read.parquet(f"{odd}/alert_messages.parquet")
     assert _bronze_counter(to_bronze(capture)) == _bronze_counter(streams.bronze_ingest(spark, odd))
+
+
+def test_drift_keys_only_from_single_objects(spark):
+    # Made-up payloads: one good object with an extra key, the rest broken on purpose.
+    rows = [
+        ('{"sensor_id": "a", "firmware": {"v": 2}, "note": "x"}', T0),
+        ('{"sensor_id": "b", "note": "y"} trailing', T0),
+        ('{"sensor_id": "c", "diag": ', T0),
+        ('[{"diag": 1}]', T0),
+        ('{"Sensor_ID": "d", "note": "z", "note": "w"}', T0),
+    ]
+    bronze = spark.createDataFrame(rows, "raw_json STRING, kafka_timestamp TIMESTAMP")
+    got = {r["field"]: r["row_count"] for r in schema_drift_keys(bronze).collect()}
+    assert got == {"firmware": 1, "note": 2, "Sensor_ID": 1}
