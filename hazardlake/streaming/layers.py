@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazardlake.config import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_SCHEMA, WATERMARK_DELAY
@@ -19,10 +20,9 @@ from hazardlake.operators.star import dim_region, dim_station, fact_rows
 from hazardlake.sources.tables import DEFAULT_FORMAT, stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
-# Capture copies of a message lie close together in broker time; copies further apart
-# than this are both kept, and a message older than this behind the newest one seen is
-# treated as late by the copy filter.
-CAPTURE_COPY_DELAY = "1 hour"
+# How long, in processing time, the copy filter remembers a message it has let through.
+CAPTURE_COPY_WINDOW = "1 hour"
+_ARRIVAL = "_arrival"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -53,14 +53,18 @@ def _sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger: dict, f
     return writer.start(path)
 
 
-def bronze_stream(envelopes: DataFrame, dedupe_copies: bool = True, copy_delay: str = CAPTURE_COPY_DELAY) -> DataFrame:
+def bronze_stream(envelopes: DataFrame, dedupe_copies: bool = True, copy_window: str = CAPTURE_COPY_WINDOW) -> DataFrame:
     """Envelope stream of one topic to bronze rows.
 
-    A live Kafka topic delivers each offset once; a replayed capture may hold copies,
-    which ``dedupe_copies`` removes with state bounded by ``copy_delay`` of broker time.
+    A live Kafka topic delivers each offset once; a replayed capture may hold copies of
+    a message, which ``dedupe_copies`` removes. The filter's watermark runs on arrival
+    (processing) time, which only moves forward, so no message is ever dropped as
+    late; each (topic, partition, offset) is remembered for ``copy_window`` after it
+    passed, which bounds the state.
     """
     if dedupe_copies:
-        envelopes = envelopes.withWatermark("timestamp", copy_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        arrived = envelopes.withColumn(_ARRIVAL, F.current_timestamp())
+        envelopes = arrived.withWatermark(_ARRIVAL, copy_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     return flatten_payload(decode_envelope(envelopes)).select(*BRONZE_COLUMNS)
 
 

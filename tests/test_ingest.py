@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections import Counter
 
 import pytest
@@ -12,6 +13,8 @@ from hazardlake.config import PAYLOAD_FIELDS
 from hazardlake.operators.audits import schema_drift_keys
 from hazardlake.operators.ingest import to_bronze
 from hazardlake.plans import streams
+from hazardlake.sources.topic import topic_stream
+from hazardlake.streaming.layers import run_to_end, start_bronze
 
 # Payloads below are made up for the tests, including the deliberately broken ones.
 ENVELOPE = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
@@ -154,3 +157,20 @@ def test_drift_keys_only_from_single_objects(spark):
     bronze = spark.createDataFrame(rows, "raw_json STRING, kafka_timestamp TIMESTAMP")
     got = {r["field"]: r["row_count"] for r in schema_drift_keys(bronze).collect()}
     assert got == {"firmware": 1, "note": 2, "Sensor_ID": 1}
+
+
+def test_copy_filter_never_drops_old_messages(spark, scratch):
+    # Made-up capture files: the second file holds a message far older than the first
+    # file's newest one, plus a copy of a message already seen.
+    folder = str(scratch / f"capture-{uuid.uuid4().hex}")
+    early, late = dt.datetime(2026, 3, 1, 1, 0), dt.datetime(2026, 3, 9, 1, 0)
+    first = [("hazard.alerts", 0, 0, early, None, b'{"sensor_id": "a"}'),
+             ("hazard.alerts", 0, 1, late, None, b'{"sensor_id": "b"}')]
+    second = [("hazard.alerts", 1, 0, early, None, b'{"sensor_id": "c"}'),
+              ("hazard.alerts", 0, 1, late, None, b'{"sensor_id": "b"}')]
+    for rows in (first, second):
+        spark.createDataFrame(rows, ENVELOPE).write.mode("append").parquet(f"{folder}/topic")
+        source = topic_stream(spark, "files", path=f"{folder}/topic")
+        run_to_end(start_bronze(source, f"{folder}/bronze", f"{folder}/_ckpt"))
+    got = sorted(r["sensor_id"] for r in spark.read.parquet(f"{folder}/bronze").collect())
+    assert got == ["a", "b", "c"]
