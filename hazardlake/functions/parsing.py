@@ -12,13 +12,15 @@ from pyspark.sql import types as T
 
 from hazardlake.config import PAYLOAD_SCHEMA
 
+# Patterns end with \z (the very end of the text): Java's $ would also match before a
+# final line terminator.
 # Optional sign, digits, optional fraction, surrounded by optional white space.
-_LENIENT_NUMBER = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+_LENIENT_NUMBER = r"^\s*([+-]?\d+)(?:\.\d*)?\s*\z"
 
 # ISO-8601 date-time: date, T or space, time with an optional fraction of up to six
 # digits, then an optional Z or +hh:mm / -hh:mm offset.
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 # Standard JSON only: bare NaN and Infinity tokens make the text invalid.
 _STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
