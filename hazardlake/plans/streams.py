@@ -11,7 +11,15 @@ from hazardlake.runtime import checkpoint_path, new_run_folder, table_path
 from hazardlake.sources.tables import read_path
 from hazardlake.sources.topic import topic_stream
 from hazardlake.streaming import live
-from hazardlake.streaming.layers import AVAILABLE_NOW, run_to_end, run_together, start_bronze, start_gold, start_silver
+from hazardlake.streaming.layers import (
+    AVAILABLE_NOW,
+    run_to_end,
+    run_together,
+    start_bronze,
+    start_gold,
+    start_medallion,
+    start_silver,
+)
 
 CAPTURE_FILE = "alert_messages.parquet"
 BRONZE_FILE = "bronze_readings.parquet"
@@ -55,15 +63,23 @@ def medallion_stream(
     spark: SparkSession, data_dir: str, base: str | None = None, topic: str = ALERT_TOPIC, trigger: dict = AVAILABLE_NOW
 ) -> DataFrame:
     """Topic capture to bronze, silver, fact and dimensions, each layer a stream on the
-    previous table. Upstream layers start first, since a table stream needs its folder."""
+    previous table, with one checkpoint per query.
+
+    With ``availableNow`` the layers run one after another, upstream first, so each
+    takes everything its source table holds. With a continuous trigger all five
+    queries run together (see ``start_medallion``) and this call returns when they stop.
+    """
     base = base or new_run_folder(spark, "medallion_stream")
     bronze, silver = table_path(base, "bronze"), table_path(base, "silver")
-    source = topic_stream(spark, "files", topic, path=data_dir, file_name=CAPTURE_FILE)
-    run_to_end(start_bronze(source, bronze, checkpoint_path(base, "bronze"), trigger))
-    run_to_end(start_silver(spark, bronze, silver, checkpoint_path(base, "silver"), trigger))
     names = ("fact_disaster", "dim_region", "dim_station")
     paths = {n: table_path(base, n) for n in names}
-    checkpoints = {n: checkpoint_path(base, n) for n in names}
+    checkpoints = {n: checkpoint_path(base, n) for n in ("bronze", "silver", *names)}
+    source = topic_stream(spark, "files", topic, path=data_dir, file_name=CAPTURE_FILE)
+    if trigger != AVAILABLE_NOW:
+        run_together(start_medallion(spark, source, bronze, silver, paths, checkpoints, trigger))
+        return read_path(spark, paths["fact_disaster"])
+    run_to_end(start_bronze(source, bronze, checkpoints["bronze"], trigger))
+    run_to_end(start_silver(spark, bronze, silver, checkpoints["silver"], trigger))
     run_together(start_gold(spark, silver, paths, checkpoints, trigger))
     return read_path(spark, paths["fact_disaster"])
 

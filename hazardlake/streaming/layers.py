@@ -158,3 +158,47 @@ def run_together(queries: list[StreamingQuery], poll_seconds: float = 0.5, timeo
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for one query to end and raise its error, if any."""
     run_together([query])
+
+
+def wait_for_first_batch(query: StreamingQuery, timeout_seconds: float = 600, poll_seconds: float = 0.2) -> None:
+    """Block until a query has completed a micro-batch (its sink folder then exists)."""
+    started = time.monotonic()
+    while not query.recentProgress and query.isActive:
+        if query.exception() is not None:
+            raise query.exception()
+        if time.monotonic() - started > timeout_seconds:
+            raise TimeoutError(f"query {query.name} produced no batch in {timeout_seconds}s")
+        time.sleep(poll_seconds)
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def start_medallion(
+    spark: SparkSession,
+    envelopes: DataFrame,
+    bronze_path: str,
+    silver_path: str,
+    gold: dict[str, str],
+    checkpoints: dict[str, str],
+    trigger: dict,
+    fmt: str = DEFAULT_FORMAT,
+    dedupe_copies: bool = True,
+) -> list[StreamingQuery]:
+    """Start every layer as a continuously running query, upstream first.
+
+    A table stream needs its folder, so each layer starts once the layer above has
+    committed its first micro-batch. ``checkpoints`` names one folder per query: bronze,
+    silver and the three gold tables. Watch the returned queries with ``run_together``.
+    """
+    queries = [start_bronze(envelopes, bronze_path, checkpoints["bronze"], trigger, fmt, dedupe_copies)]
+    try:
+        wait_for_first_batch(queries[-1])
+        queries.append(start_silver(spark, bronze_path, silver_path, checkpoints["silver"], trigger, fmt))
+        wait_for_first_batch(queries[-1])
+        queries.extend(start_gold(spark, silver_path, gold, checkpoints, trigger, fmt))
+    except BaseException:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
+    return queries

@@ -5,15 +5,26 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hazardlake.config import BRONZE_COLUMNS
 from hazardlake.operators.ingest import flatten_payload
+from hazardlake.plans import capture
+from hazardlake.sources.topic import topic_stream
 from hazardlake.streaming import live
-from hazardlake.streaming.layers import run_to_end, run_together, start_gold, start_silver, use_rocksdb_state
+from hazardlake.streaming.layers import (
+    run_to_end,
+    run_together,
+    start_gold,
+    start_medallion,
+    start_silver,
+    use_rocksdb_state,
+)
 
 DAY = "2024-01-02"
 CLOCK = dt.datetime(2024, 1, 2, 12, 0, 0)
@@ -37,6 +48,14 @@ def _bronze_rows(spark, readings):
     return flatten_payload(decoded).select(*BRONZE_COLUMNS)
 
 
+def _rows(spark, path: str) -> int:
+    """Rows committed under a streaming sink folder so far; 0 before its first file."""
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0
+
+
 def _key(row):
     ts = row["event_ts"]
     text = ts.strftime("%H:%M:%S") + (f".{ts.microsecond // 1000:03d}" if ts.microsecond else "")
@@ -131,3 +150,22 @@ def test_rocksdb_state_store(spark, folder):
         assert {_key(r) for r in spark.read.parquet(silver).collect()} == EXPECTED
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+
+
+def test_continuous_medallion_reaches_the_batch_result(spark, sf001, folder):
+    expected = capture.medallion_backfill(spark, sf001, f"{folder}/batch").count()
+    names = ("fact_disaster", "dim_region", "dim_station")
+    paths = {n: f"{folder}/{n}" for n in names}
+    checkpoints = {n: f"{folder}/_ckpt/{n}" for n in ("bronze", "silver", *names)}
+    source = topic_stream(spark, "files", path=sf001, file_name="alert_messages.parquet")
+    queries = start_medallion(spark, source, f"{folder}/bronze", f"{folder}/silver", paths, checkpoints,
+                              trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.monotonic() + 180
+        while time.monotonic() < deadline and _rows(spark, paths["fact_disaster"]) < expected:
+            time.sleep(1)
+        assert spark.read.parquet(paths["fact_disaster"]).count() == expected
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
