@@ -41,3 +41,31 @@ def table_path(base: str, name: str) -> str:
 
 def checkpoint_path(base: str, name: str) -> str:
     return posixpath.join(base, "_checkpoints", name)
+
+
+def tune_for_input(
+    spark: SparkSession,
+    input_bytes: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+    max_shuffle_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Size scans and shuffles for an input of ``input_bytes``; returns what was set.
+
+    Scans split files into ``target_partition_bytes`` pieces; shuffles start with about
+    one partition per target size of input, which adaptive execution then coalesces by
+    measured size, and it splits skewed join partitions. Streaming state keeps the
+    shuffle partition count of its checkpoint's first run, so call this before starting
+    a new checkpoint. Only session-level SQL settings are changed.
+    """
+    partitions = max(200, min(max_shuffle_partitions, -(-input_bytes // target_partition_bytes)))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

@@ -15,6 +15,7 @@ from hazardlake.config import FACT_COLUMNS
 from hazardlake.operators import reports
 from hazardlake.operators.star import fact_rows
 from hazardlake.plans import capture, gold, silver_reports
+from hazardlake.runtime import tune_for_input
 from hazardlake.sources.catalog import refresh
 
 
@@ -144,3 +145,17 @@ def test_reports_stay_on_the_jvm_and_prune_columns(spark, sf01):
     assert "raw_json" not in read_schema and "threat_index_int" in read_schema
     critical = reports.critical_dispatch_list(silver)
     assert "PushedFilters: [IsNotNull(critical_flag), EqualTo(critical_flag,1)]" in _plan(critical)
+
+
+def test_tuning_sizes_partitions_from_input(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+                                             "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    try:
+        small = tune_for_input(spark, 10 * 1024**3)
+        assert small["spark.sql.shuffle.partitions"] == "200"
+        large = tune_for_input(spark, 100 * 1024**4)
+        assert large["spark.sql.shuffle.partitions"] == "100000"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
