@@ -234,3 +234,38 @@ def sensor_clock_drift(bronze: DataFrame) -> DataFrame:
             "ahead_rows"
         ),
     )
+
+
+def partition_lag_report(messages: DataFrame, stall_minutes: int = 5) -> DataFrame:
+    """Per topic partition: broker-time steps between consecutive offsets.
+
+    Each message is joined to the message at the next offset of its partition, an equi
+    join on (topic, partition, offset + 1) that spreads even the busiest partition over
+    every task, where a window ordered by offset would put the partition in one task.
+    Capture copies count once. Steps longer than ``stall_minutes`` are stalls (producer
+    outage or capture gap); negative steps mean a later offset carries an earlier create
+    time (retries or producer clocks).
+    """
+    distinct = messages.groupBy(*MESSAGE_KEY).agg(F.min("timestamp").alias("timestamp"))
+    following = distinct.select(
+        F.col("topic").alias("_topic"),
+        F.col("partition").alias("_partition"),
+        (F.col("offset") - 1).alias("_offset"),
+        F.col("timestamp").alias("_next_ts"),
+    )
+    paired = distinct.join(
+        following,
+        (distinct["topic"] == following["_topic"])
+        & (distinct["partition"] == following["_partition"])
+        & (distinct["offset"] == following["_offset"]),
+        "left",
+    )
+    step = F.unix_micros(F.col("_next_ts")) - F.unix_micros(F.col("timestamp"))
+    stall = F.lit(stall_minutes * 60 * MICROS_PER_SECOND)
+    return paired.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(step).alias("steps"),
+        (F.max(step).cast("double") / F.lit(float(MICROS_PER_SECOND))).alias("max_step_seconds"),
+        F.count(F.when(step > stall, 1)).alias("stalls"),
+        F.count(F.when(step < 0, 1)).alias("backward_steps"),
+    )

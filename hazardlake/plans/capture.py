@@ -27,6 +27,10 @@ def redelivery_audit(spark: SparkSession, data_dir: str, topic: str = ALERT_TOPI
     return audits.redelivery_audit(_capture(spark, data_dir), topic)
 
 
+def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.partition_lag_report(_capture(spark, data_dir))
+
+
 def layer_row_accounting(spark: SparkSession, data_dir: str, topic: str = ALERT_TOPIC) -> DataFrame:
     return audits.layer_row_accounting(_capture(spark, data_dir), topic)
 
