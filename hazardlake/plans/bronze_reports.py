@@ -23,34 +23,49 @@ def validation_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows per combination of quality flag and the two validity flags, repeats
+    counted."""
     return audits.dq_outcome_summary(annotate(_bronze(spark, data_dir)))
 
 
 def threat_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct threat texts that fail the 0..100 rule, with their lenient integer value and
+    row count."""
     return audits.threat_text_audit(_bronze(spark, data_dir))
 
 
 def unparsable_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL event time texts that are not ISO-8601 instants, with their row
+    counts."""
     return audits.unparsable_event_times(_bronze(spark, data_dir))
 
 
 def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level JSON keys beyond the seven expected ones, with the rows holding each and
+    when it first appeared."""
     return audits.schema_drift_keys(_bronze(spark, data_dir))
 
 
 def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: readable event times, rows later than the 15-minute watermark delay,
+    rows beyond the 10-minute future tolerance, and the largest lateness."""
     return audits.arrival_lateness_profile(_bronze(spark, data_dir))
 
 
 def watermark_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid bronze rows that a 15-minute event-time watermark would drop if rows were
+    processed in broker-time order, with that watermark."""
     return audits.watermark_late_rows(_bronze(spark, data_dir))
 
 
 def station_reject_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: bronze rows, rejected rows and the failed test behind them."""
     return audits.station_reject_profile(annotate(_bronze(spark, data_dir)))
 
 
 def sensor_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC broker day: mean and largest sensor clock skew against broker
+    time and rows beyond the future tolerance."""
     return audits.sensor_clock_drift(_bronze(spark, data_dir))
 
 

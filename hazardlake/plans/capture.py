@@ -20,18 +20,26 @@ def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition of the capture: rows, distinct offsets, offset range, missing
+    offsets and rows captured more than once."""
     return audits.partition_offset_audit(_capture(spark, data_dir))
 
 
 def redelivery_audit(spark: SparkSession, data_dir: str, topic: str = ALERT_TOPIC) -> DataFrame:
+    """Producer retries: groups of two or more alert messages with equal partition, create
+    time and payload, with the first offset and the copies."""
     return audits.redelivery_audit(_capture(spark, data_dir), topic)
 
 
 def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: broker-time steps between consecutive offsets, their largest
+    value, stalls and backward steps."""
     return audits.partition_lag_report(_capture(spark, data_dir))
 
 
 def layer_row_accounting(spark: SparkSession, data_dir: str, topic: str = ALERT_TOPIC) -> DataFrame:
+    """One row accounting for every captured row: messages, bronze rows, rejects, removed
+    duplicates and silver rows, in batch."""
     return audits.layer_row_accounting(_capture(spark, data_dir), topic)
 
 
