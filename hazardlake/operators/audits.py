@@ -150,27 +150,30 @@ def _figure(name: str):
 def layer_row_accounting(messages: DataFrame, topic: str = ALERT_TOPIC) -> DataFrame:
     """One row accounting for every captured row through bronze and silver, in batch.
 
-    Capture copies are counted while messages are deduplicated; passing rows are then
-    grouped by reading key, while rejected rows and other topics share a few groups that
-    partial aggregation collapses inside each task.
+    Capture copies are identical, so every captured row is parsed and judged where it
+    lies and reduced to its message key, reading key and pass flag before anything is
+    shuffled: the shuffles move a few small columns, never the payloads. Messages are
+    then counted once per (topic, partition, offset), and passing messages grouped by
+    reading key; rejected rows and other topics share a few groups that partial
+    aggregation collapses inside each task.
     """
-    per_message = messages.groupBy(*MESSAGE_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("timestamp").alias("timestamp"), F.first("value").alias("value")
+    decoded = messages.select(
+        *MESSAGE_KEY,
+        decode_utf8(F.col("value")).alias("raw_json"),
+        F.col("timestamp").alias("kafka_timestamp"),
     )
-    bronze = flatten_payload(
-        per_message.select(
-            decode_utf8(F.col("value")).alias("raw_json"),
-            F.col("timestamp").alias("kafka_timestamp"),
-            (F.col("topic") == F.lit(topic)).alias("_alert"),
-            "_copies",
-        ),
-        extra=["_alert", "_copies"],
+    judged = annotate(flatten_payload(decoded, extra=MESSAGE_KEY), extra=MESSAGE_KEY).select(
+        *MESSAGE_KEY,
+        (F.col("topic") == F.lit(topic)).alias("_alert"),
+        F.when(F.col("topic") == F.lit(topic), is_clean()).alias("_pass"),
+        *DEDUP_KEYS,
     )
-    flagged = annotate(bronze, extra=["_alert", "_copies"]).select(
-        *DEDUP_KEYS, "_alert", "_copies", F.when(F.col("_alert"), is_clean()).alias("_pass")
+    # Copies of a message are identical, so they agree on every derived column too.
+    per_message = judged.groupBy(*MESSAGE_KEY, "_alert", "_pass", *DEDUP_KEYS).agg(
+        F.count(F.lit(1)).alias("_copies")
     )
     passing = F.coalesce(F.col("_pass"), F.lit(False))
-    per_key = flagged.groupBy(
+    per_key = per_message.groupBy(
         F.when(passing, F.col("sensor_id")).alias("_s"),
         F.when(passing, F.col("event_ts")).alias("_e"),
         "_alert",
