@@ -202,3 +202,21 @@ def start_medallion(
                 q.stop()
         raise
     return queries
+
+
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress.
+
+    For the silver query these are valid readings at or behind the watermark; they are
+    not written anywhere, so this count is how operators see them.
+    """
+    dropped = 0
+    for progress in query.recentProgress:
+        for operator in _field(progress, "stateOperators") or []:
+            dropped += int(_field(operator, "numRowsDroppedByWatermark") or 0)
+    return dropped
+
+
+def _field(progress, name: str):
+    """A field of a progress report, whether it arrives as a dict or as an object."""
+    return progress.get(name) if isinstance(progress, dict) else getattr(progress, name, None)

@@ -18,6 +18,7 @@ from hazardlake.plans import capture
 from hazardlake.sources.topic import topic_stream
 from hazardlake.streaming import live
 from hazardlake.streaming.layers import (
+    late_rows_dropped,
     run_to_end,
     run_together,
     start_gold,
@@ -169,3 +170,19 @@ def test_continuous_medallion_reaches_the_batch_result(spark, sf001, folder):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_every_bronze_row_is_accounted_for(spark, folder):
+    inbox, silver, ckpt = f"{folder}/bronze", f"{folder}/silver", f"{folder}/_ckpt/silver"
+    late = 0
+    for readings in RUNS:
+        _bronze_rows(spark, readings).write.mode("append").parquet(inbox)
+        query = start_silver(spark, inbox, silver, ckpt)
+        run_to_end(query)
+        late += late_rows_dropped(query)
+    bronze_rows = sum(len(r) for r in RUNS)
+    rejected = 1  # C is 60 minutes ahead of its broker time
+    kept = spark.read.parquet(silver).count()
+    assert late == 2  # D on the watermark, G behind it
+    duplicates = bronze_rows - rejected - late - kept
+    assert duplicates == 2  # A twice in run 1, and again from state in run 2
