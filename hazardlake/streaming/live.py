@@ -8,7 +8,7 @@ the same epoch, which readers collapse, so the feed stays exactly-once for reade
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,15 +92,13 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_snapshot(log: DataFrame) -> DataFrame:
-    """Current row of a single-row epoch log: the rows of the newest epoch."""
+    """Current row of a single-row epoch log: the rows of the newest epoch.
+
+    The newest epoch is a one-row aggregate, broadcast back onto the log.
+    """
     columns = [c for c in log.columns if c != EPOCH]
-    newest = Window.partitionBy()
-    return (
-        log.withColumn("_newest", F.max(EPOCH).over(newest))
-        .where(F.col(EPOCH) == F.col("_newest"))
-        .select(*columns)
-        .distinct()
-    )
+    newest = log.agg(F.max(EPOCH).alias("_newest"))
+    return log.join(F.broadcast(newest), log[EPOCH] == newest["_newest"], "inner").select(*columns).distinct()
 
 
 def live_kpis(silver: DataFrame) -> DataFrame:
