@@ -111,5 +111,26 @@ def test_resilience_laws(spark, sf1, readings, by_id):
         if (_parse_time(json.loads(r["payload"])["event_time"]) - _utc(r["event_time"])).total_seconds() <= 600
     )
     assert result["future_reading"][1] == within
-    assert result["duplicate_sensor"][1] <= result["duplicate_sensor"][0]
+    assert result["duplicate_sensor"][1] == result["duplicate_sensor"][0] - _lost_repeated_keys(readings)
     assert sum(v[0] for v in result.values()) == len(by_id)
+
+
+def _lost_repeated_keys(readings) -> int:
+    """Repeated-sensor messages whose (id, time) key an earlier passing message already holds."""
+    passing = {None, "late_reading", "schema_drift", "duplicate_sensor", "future_reading"}
+    owners: dict = {}
+    for r in faults.labelled_payloads(readings, 0.3, 42).collect():
+        if r["fault"] not in passing:
+            continue
+        sent = json.loads(r["payload"])
+        sent_time = _parse_time(sent["event_time"])
+        broker = _utc(r["event_time"])
+        if r["fault"] == "future_reading" and (sent_time - broker).total_seconds() > 600:
+            continue
+        key = (sent["sensor_id"], sent_time)
+        owners.setdefault(key, []).append(((broker, r["payload"]), r["fault"]))
+    lost = 0
+    for claims in owners.values():
+        claims.sort()
+        lost += sum(1 for _, fault in claims[1:] if fault == "duplicate_sensor")
+    return lost
