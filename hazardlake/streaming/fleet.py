@@ -1,0 +1,46 @@
+"""A stream of readings degraded like the sensor fleet and published as messages.
+
+Stands in for the fleet at scale: each micro-batch of typed readings gets the fault mix
+(donor ids for the repeated-sensor fault come from the same micro-batch) and is
+published to the topic, or offline to an envelope folder the bronze ingest stream
+reads. Publishing is at least once: a micro-batch replayed after a failure is
+published again under a new sequence, so messages may repeat but none is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from hazardlake.config import ALERT_TOPIC, FAULT_RATE
+from hazardlake.operators.faults import labelled_payloads
+from hazardlake.sources.topic import as_messages, next_sequence, publish
+from hazardlake.streaming.layers import AVAILABLE_NOW
+
+
+def start_fault_publisher(
+    readings: DataFrame,
+    checkpoint: str,
+    path: str | None = None,
+    rate: float = FAULT_RATE,
+    seed: int = 0,
+    topic: str = ALERT_TOPIC,
+    kind: str = "files",
+    servers: str | None = None,
+    trigger: dict = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Degrade each micro-batch of a readings stream and publish it as unkeyed messages."""
+    base = next_sequence(readings.sparkSession, path) if kind == "files" else 0
+
+    def publish_batch(batch: DataFrame, epoch: int) -> None:
+        payloads = labelled_payloads(batch, rate, seed).select(F.encode(F.col("payload"), "UTF-8").alias("value"))
+        publish(as_messages(payloads), kind, topic, path=path, servers=servers, sequence=base + int(epoch))
+
+    return (
+        readings.writeStream.option("checkpointLocation", checkpoint)
+        .queryName("fault_publisher")
+        .trigger(**trigger)
+        .foreachBatch(publish_batch)
+        .start()
+    )

@@ -13,6 +13,7 @@ from hazardlake.operators.ingest import to_bronze
 from hazardlake.plans import capture, fleet, streams
 from hazardlake.sources.tables import read_path
 from hazardlake.sources.topic import topic_stream
+from hazardlake.streaming.fleet import start_fault_publisher
 from hazardlake.streaming.layers import run_to_end, start_bronze
 
 UTC = dt.timezone.utc
@@ -81,3 +82,29 @@ def test_layer_accounting_adds_up(spark, sf01):
     assert row["messages"] == row["bronze_rows"] == streams.bronze_ingest(spark, sf01).count()
     assert row["captured_rows"] == spark.read.parquet(f"{sf01}/alert_messages.parquet").count()
     assert row["silver_rows"] == capture.medallion_backfill(spark, sf01).count()
+
+
+def test_repeated_publishes_keep_every_message(spark, sf001, scratch):
+    folder = str(scratch / f"topic-{uuid.uuid4().hex}")
+    readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+    fleet.topic_publish(spark, sf001, path=f"{folder}/topic")
+    fleet.topic_publish(spark, sf001, path=f"{folder}/topic")
+    envelopes = spark.read.parquet(f"{folder}/topic")
+    assert envelopes.select("partition", "offset").distinct().count() == 2 * readings.count()
+    assert to_bronze(envelopes).count() == 2 * readings.count()
+
+
+def test_degraded_stream_feeds_the_ingest(spark, sf1, scratch):
+    folder = str(scratch / f"fleet-{uuid.uuid4().hex}")
+    readings = spark.read.parquet(f"{sf1}/sensor_readings.parquet")
+    halves = readings.randomSplit([0.5, 0.5], seed=3)
+    for half in halves:
+        half.write.mode("append").parquet(f"{folder}/readings")
+        stream = spark.readStream.schema(readings.schema).parquet(f"{folder}/readings")
+        run_to_end(start_fault_publisher(stream, f"{folder}/_ckpt/fleet", f"{folder}/topic", seed=5))
+    source = topic_stream(spark, "files", path=f"{folder}/topic")
+    run_to_end(start_bronze(source, f"{folder}/bronze", f"{folder}/_ckpt/bronze"))
+    bronze = spark.read.parquet(f"{folder}/bronze")
+    assert bronze.count() == readings.count()
+    corrupt = bronze.where(F.col("raw_json").contains("CORRUPTED")).count()
+    assert abs(corrupt / readings.count() - 1 / 30) <= 0.005
