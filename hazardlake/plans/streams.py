@@ -102,8 +102,7 @@ def live_kpi_stream(
     base = base or new_run_folder(spark, "live_kpi_stream")
     out = table_path(base, "kpi_snapshots")
     silver = live.silver_stream(spark, data_dir, silver_file=SILVER_FILE)
-    query = live.start_epoch_log(live.live_kpis(silver), out, checkpoint_path(base, "kpi"), "complete", "live_kpis",
-                                 trigger)
+    query = live.start_epoch_log(live.live_kpis(silver), out, checkpoint_path(base, "kpi"), "complete", trigger=trigger)
     run_to_end(query)
     return live.latest_snapshot(read_path(spark, out))
 
@@ -115,7 +114,8 @@ def windowed_alert_counts_stream(
     base = base or new_run_folder(spark, "windowed_alert_counts_stream")
     out = table_path(base, "hourly_region_counts")
     silver = live.silver_stream(spark, data_dir, silver_file=SILVER_FILE)
-    query = live.start_epoch_log(live.hourly_region_counts(silver), out, checkpoint_path(base, "hourly"), "update",
-                                 "hourly_region_counts", trigger)
+    query = live.start_epoch_log(
+        live.hourly_region_counts(silver), out, checkpoint_path(base, "hourly"), "update", trigger=trigger
+    )
     run_to_end(query)
     return live.latest_per_key(read_path(spark, out), ["window_start", "region"])

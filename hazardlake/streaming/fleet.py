@@ -29,6 +29,7 @@ def start_fault_publisher(
     kind: str = "files",
     servers: str | None = None,
     trigger: dict = AVAILABLE_NOW,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Degrade each micro-batch of a readings stream and publish it as unkeyed messages."""
     base = next_sequence(readings.sparkSession, path) if kind == "files" else 0
@@ -37,10 +38,5 @@ def start_fault_publisher(
         payloads = labelled_payloads(batch, rate, seed).select(F.encode(F.col("payload"), "UTF-8").alias("value"))
         publish(as_messages(payloads), kind, topic, path=path, servers=servers, sequence=base + int(epoch))
 
-    return (
-        readings.writeStream.option("checkpointLocation", checkpoint)
-        .queryName("fault_publisher")
-        .trigger(**trigger)
-        .foreachBatch(publish_batch)
-        .start()
-    )
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(publish_batch)
+    return (writer.queryName(name) if name else writer).start()

@@ -39,15 +39,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger: dict, fmt: str,
+def _sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: dict, fmt: str,
           partition_by: list[str] | None = None) -> StreamingQuery:
+    """Append a stream to a table folder. Spark allows one active query per name in a
+    session, so queries are named only when the caller asks for it."""
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
         .trigger(**trigger)
     )
+    if name:
+        writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.start(path)
@@ -78,7 +81,7 @@ def start_bronze(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append every message of the topic stream to the bronze table."""
-    return _sink(bronze_stream(envelopes, dedupe_copies), bronze_path, checkpoint, name or "bronze", trigger, fmt)
+    return _sink(bronze_stream(envelopes, dedupe_copies), bronze_path, checkpoint, name, trigger, fmt)
 
 
 def start_silver(
@@ -95,7 +98,7 @@ def start_silver(
 ) -> StreamingQuery:
     """Validate, watermark, deduplicate and enrich the bronze stream into silver."""
     bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, fmt, bronze_file, max_files_per_trigger)
-    return _sink(refine_stream(bronze, delay=delay), silver_path, checkpoint, name or "silver", trigger, fmt)
+    return _sink(refine_stream(bronze, delay=delay), silver_path, checkpoint, name, trigger, fmt)
 
 
 def gold_streams(silver: DataFrame) -> dict[str, DataFrame]:
@@ -120,13 +123,18 @@ def start_gold(
     fmt: str = DEFAULT_FORMAT,
     silver_file: str | None = None,
     partition_fact: bool = True,
+    name_prefix: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the three gold queries on the silver stream; each has its own checkpoint."""
+    """Start the three gold queries on the silver stream; each has its own checkpoint.
+
+    With ``name_prefix`` the queries are named ``<prefix><table>``.
+    """
     silver = stream_table(spark, silver_path, SILVER_SCHEMA, fmt, silver_file)
     queries = []
     for name, df in gold_streams(silver).items():
         parts = ["date"] if name == "fact_disaster" and partition_fact else None
-        queries.append(_sink(df, paths[name], checkpoints[name], name, trigger, fmt, parts))
+        query_name = f"{name_prefix}{name}" if name_prefix else None
+        queries.append(_sink(df, paths[name], checkpoints[name], query_name, trigger, fmt, parts))
     return queries
 
 

@@ -44,16 +44,15 @@ def critical_feed(silver: DataFrame) -> DataFrame:
 
 
 def start_critical_feed(silver: DataFrame, path: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
-                        fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
-    return (
+                        fmt: str = DEFAULT_FORMAT, name: str | None = None) -> StreamingQuery:
+    writer = (
         critical_feed(silver)
         .writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .queryName("critical_alert_feed")
         .trigger(**trigger)
-        .start(path)
     )
+    return (writer.queryName(name) if name else writer).start(path)
 
 
 def _epoch_log_writer(path: str, fmt: str):
@@ -65,17 +64,17 @@ def _epoch_log_writer(path: str, fmt: str):
     return write
 
 
-def start_epoch_log(aggregated: DataFrame, path: str, checkpoint: str, output_mode: str, name: str,
-                    trigger: dict = AVAILABLE_NOW, fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
+def start_epoch_log(aggregated: DataFrame, path: str, checkpoint: str, output_mode: str,
+                    name: str | None = None, trigger: dict = AVAILABLE_NOW,
+                    fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
     """Append each micro-batch's changed rows to ``path`` under its epoch."""
-    return (
+    writer = (
         aggregated.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
         .trigger(**trigger)
         .foreachBatch(_epoch_log_writer(path, fmt))
-        .start()
     )
+    return (writer.queryName(name) if name else writer).start()
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
