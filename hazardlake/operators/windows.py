@@ -7,7 +7,9 @@ comes from a window over that bucket alone, and the carry from earlier buckets c
 from a small table of per-bucket totals (one row per key and bucket).
 
 The bucket tables are joined without a hint: adaptive execution measures them once
-their shuffle has run and broadcasts them only when they are below its threshold.
+their shuffle has run and broadcasts them only when they are below its threshold. The
+carry windows run over those tables alone, whose size grows with the time span covered
+(one row per key and bucket), never with the number of rows.
 """
 
 from __future__ import annotations

@@ -25,11 +25,15 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_level_from_threat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1-5 alert level derived from each reading's threat on the producers' scale, for
+    readings that lack or distrust their reported level."""
     readings = _readings(spark, data_dir)
     return readings.select("sensor_id", "threat_index", alert_level(F.col("threat_index")).alias("alert_level"))
 
 
 def encode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed reading as the UTF-8 JSON bytes a sensor publishes: explicit nulls,
+    integer threat and level, UTC event time with six fraction digits."""
     return _readings(spark, data_dir).select("sensor_id", payload_bytes().alias("value"))
 
 
@@ -57,6 +61,8 @@ def topic_publish(
 
 
 def inject_faults(spark: SparkSession, data_dir: str, rate: float = FAULT_RATE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each reading with the fault it was given (NULL when clean) and the payload it is sent
+    as: 70% stay clean, the rest get one of the nine sensor faults at equal rates."""
     return faults.inject_faults(_readings(spark, data_dir), rate, seed)
 
 
