@@ -9,9 +9,9 @@ from collections import Counter
 
 import pytest
 
-from hazardlake.config import PAYLOAD_FIELDS
+from hazardlake.config import BRONZE_COLUMNS, PAYLOAD_FIELDS
 from hazardlake.operators.audits import schema_drift_keys
-from hazardlake.operators.ingest import to_bronze
+from hazardlake.operators.ingest import flatten_payload, to_bronze
 from hazardlake.plans import streams
 from hazardlake.sources.topic import topic_stream
 from hazardlake.streaming.layers import run_to_end, start_bronze
@@ -174,3 +174,13 @@ def test_copy_filter_never_drops_old_messages(spark, scratch):
         run_to_end(start_bronze(source, f"{folder}/bronze", f"{folder}/_ckpt"))
     got = sorted(r["sensor_id"] for r in spark.read.parquet(f"{folder}/bronze").collect())
     assert got == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "sf1"])
+def test_parsed_fields_rederive_from_raw_text(spark, request, folder):
+    """The stored bronze fields are what the parser reads from each row's raw text."""
+    data_dir = request.getfixturevalue(folder)
+    bronze = spark.read.parquet(f"{data_dir}/bronze_readings.parquet")
+    again = flatten_payload(bronze.select("raw_json", "kafka_timestamp")).select(*BRONZE_COLUMNS)
+    assert bronze.select(*BRONZE_COLUMNS).exceptAll(again).count() == 0
+    assert again.exceptAll(bronze.select(*BRONZE_COLUMNS)).count() == 0
