@@ -108,3 +108,10 @@ def test_degraded_stream_feeds_the_ingest(spark, sf1, scratch):
     assert bronze.count() == readings.count()
     corrupt = bronze.where(F.col("raw_json").contains("CORRUPTED")).count()
     assert abs(corrupt / readings.count() - 1 / 30) <= 0.005
+
+
+def test_derived_alert_level_equals_stored(spark, sf1):
+    readings = spark.read.parquet(f"{sf1}/sensor_readings.parquet").select("sensor_id", "alert_level")
+    derived = fleet.alert_level_from_threat(spark, sf1).select("sensor_id", "alert_level")
+    assert derived.count() == readings.count()
+    assert derived.exceptAll(readings).count() == 0
