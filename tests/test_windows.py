@@ -24,6 +24,8 @@ def _rows():
     rng = random.Random(7)
     for i in range(400):
         rows.append((f"h{i}", "HOT", T0 + rng.randrange(0, 3 * DAY)))
+    for i in range(300):
+        rows.append((f"b{i}", "HOT", T0 + DAY))  # a burst: many rows at one instant
     return rows
 
 
@@ -46,6 +48,9 @@ def test_prior_running_max_matches_brute_force(spark):
     for i in range(300):
         order = T0 + rng.randrange(0, 2 * MICROS_PER_HOUR) // 1000 * 1000
         rows.append((i, order, order + rng.randrange(-3 * MICROS_PER_HOUR, MICROS_PER_HOUR)))
+    burst = T0 + MICROS_PER_HOUR
+    for i in range(300, 600):  # a burst: many rows at one broker instant
+        rows.append((i, burst, burst + rng.randrange(-MICROS_PER_HOUR, MICROS_PER_HOUR)))
     df = spark.createDataFrame(rows, "id INT, o BIGINT, v BIGINT").select(
         "id", F.timestamp_micros("o").alias("o"), F.timestamp_micros("v").alias("v")
     )
