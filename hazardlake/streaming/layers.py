@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hazardlake.config import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_SCHEMA, WATERMARK_DELAY
@@ -101,17 +103,60 @@ def start_silver(
     return _sink(refine_stream(bronze, delay=delay), silver_path, checkpoint, name, trigger, fmt)
 
 
-def gold_streams(silver: DataFrame) -> dict[str, DataFrame]:
-    """Fact appends and insert-only dimensions from a silver stream.
+DIMENSIONS = {
+    "dim_region": ("region", dim_region, T.StructType(
+        [T.StructField(c, T.StringType()) for c in ("region", "region_type", "disaster_risk")]
+    )),
+    "dim_station": ("station_id", dim_station, T.StructType([
+        T.StructField("station_id", T.StringType()),
+        T.StructField("station_type", T.StringType()),
+        T.StructField("response_time_mins", T.IntegerType()),
+    ])),
+}
 
-    A dimension key is emitted the first time it is seen and never again: the
-    streaming deduplication keeps every key seen in its state.
+
+def read_dimension(spark: SparkSession, path: str, schema: T.StructType, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """A dimension table, created empty first if it does not exist yet."""
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.format(fmt).mode("append").save(path)
+        return spark.read.format(fmt).schema(schema).load(path)
+
+
+def insert_new_keys(batch: DataFrame, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Insert-only merge of one micro-batch into a dimension table.
+
+    The batch's distinct keys (partial aggregation absorbs a hot key inside each task)
+    are anti-joined with the keys the table already holds, NULL matching NULL, and the
+    new ones are appended with their attributes. No streaming state is kept: the table
+    is the memory, so a replayed micro-batch appends nothing and each key is inserted
+    once ever.
     """
-    return {
-        "fact_disaster": fact_rows(silver),
-        "dim_region": dim_region(silver.dropDuplicates(["region"])),
-        "dim_station": dim_station(silver.dropDuplicates(["station_id"])),
-    }
+    key, build, schema = DIMENSIONS[name]
+    held = read_dimension(batch.sparkSession, path, schema, fmt).select(F.col(key).alias("_held"))
+    fresh = batch.select(key).distinct().join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
+    build(fresh).select(*schema.fieldNames()).write.format(fmt).mode("append").save(path)
+
+
+def start_dimension(
+    silver: DataFrame,
+    name: str,
+    path: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    fmt: str = DEFAULT_FORMAT,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Keep a dimension table up to date from a silver stream, one merge per micro-batch."""
+    key = DIMENSIONS[name][0]
+    writer = (
+        silver.select(key)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .foreachBatch(lambda batch, epoch: insert_new_keys(batch, name, path, fmt))
+    )
+    return (writer.queryName(query_name) if query_name else writer).start()
 
 
 def start_gold(
@@ -127,17 +172,25 @@ def start_gold(
 ) -> list[StreamingQuery]:
     """Start the three gold queries on the silver stream; each has its own checkpoint.
 
-    With ``name_prefix`` the queries are named ``<prefix><table>``.
+    The fact query appends one row per silver row. The dimension queries insert each key
+    value, NULL included, the first time it appears and never again. With
+    ``name_prefix`` the queries are named ``<prefix><table>``.
     """
     silver = stream_table(spark, silver_path, SILVER_SCHEMA, fmt, silver_file)
-    queries = []
-    for name, df in gold_streams(silver).items():
-        parts = ["date"] if name == "fact_disaster" and partition_fact else None
-        query_name = f"{name_prefix}{name}" if name_prefix else None
-        queries.append(_sink(df, paths[name], checkpoints[name], query_name, trigger, fmt, parts))
+    parts = ["date"] if partition_fact else None
+    fact = "fact_disaster"
+    queries = [_sink(fact_rows(silver), paths[fact], checkpoints[fact], _named(name_prefix, fact), trigger, fmt, parts)]
+    for name in DIMENSIONS:
+        queries.append(
+            start_dimension(silver, name, paths[name], checkpoints[name], trigger, fmt, _named(name_prefix, name))
+        )
     return queries
 
 
+def _named(prefix: str | None, table: str) -> str | None:
+    return f"{prefix}{table}" if prefix else None
+
+
 def run_together(queries: list[StreamingQuery], poll_seconds: float = 0.5, timeout_seconds: float | None = None) -> None:
     """Wait for a set of queries; if one fails, stop the others and raise its error.
 
