@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -97,10 +97,15 @@ def start_silver(
     bronze_file: str | None = None,
     max_files_per_trigger: int | None = None,
     name: str | None = None,
+    clock: Column | None = None,
 ) -> StreamingQuery:
-    """Validate, watermark, deduplicate and enrich the bronze stream into silver."""
+    """Validate, watermark, deduplicate and enrich the bronze stream into silver.
+
+    ``clock`` is what the future check compares with: the broker time by default, or
+    for example ``F.current_timestamp()`` for processing time.
+    """
     bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, fmt, bronze_file, max_files_per_trigger)
-    return _sink(refine_stream(bronze, delay=delay), silver_path, checkpoint, name, trigger, fmt)
+    return _sink(refine_stream(bronze, clock=clock, delay=delay), silver_path, checkpoint, name, trigger, fmt)
 
 
 DIMENSIONS = {
@@ -169,6 +174,7 @@ def start_gold(
     silver_file: str | None = None,
     partition_fact: bool = True,
     name_prefix: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the three gold queries on the silver stream; each has its own checkpoint.
 
@@ -176,7 +182,7 @@ def start_gold(
     value, NULL included, the first time it appears and never again. With
     ``name_prefix`` the queries are named ``<prefix><table>``.
     """
-    silver = stream_table(spark, silver_path, SILVER_SCHEMA, fmt, silver_file)
+    silver = stream_table(spark, silver_path, SILVER_SCHEMA, fmt, silver_file, max_files_per_trigger)
     parts = ["date"] if partition_fact else None
     fact = "fact_disaster"
     queries = [_sink(fact_rows(silver), paths[fact], checkpoints[fact], _named(name_prefix, fact), trigger, fmt, parts)]
