@@ -10,7 +10,7 @@ from hazardlake.operators import audits
 from hazardlake.operators.ingest import to_bronze
 from hazardlake.operators.layers import refine, star
 from hazardlake.runtime import new_run_folder, table_path
-from hazardlake.sources.tables import read_path, read_table, write_table
+from hazardlake.sources.tables import read_path, read_table, write_table, write_tables
 
 CAPTURE = "alert_messages"
 
@@ -55,7 +55,6 @@ def medallion_backfill(
     bronze = write_table(to_bronze(_capture(spark, data_dir), topic), table_path(base, "bronze"), mode=mode)
     silver = write_table(refine(read_path(spark, bronze)), table_path(base, "silver"), mode=mode)
     fact, regions, stations = star(read_path(spark, silver))
-    fact_path = write_table(fact, table_path(base, "fact_disaster"), mode=mode, partition_by=["date"])
-    write_table(regions, table_path(base, "dim_region"), mode=mode)
-    write_table(stations, table_path(base, "dim_station"), mode=mode)
-    return read_path(spark, fact_path)
+    tables = {"fact_disaster": (fact, ["date"]), "dim_region": (regions, None), "dim_station": (stations, None)}
+    paths = write_tables(tables, {name: table_path(base, name) for name in tables}, mode=mode)
+    return read_path(spark, paths["fact_disaster"])

@@ -8,6 +8,7 @@ streamed: the stream watches its folder and keeps only that file name.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -43,6 +44,27 @@ def write_table(
     return path
 
 
+def write_tables(
+    tables: dict[str, tuple[DataFrame, list[str] | None]],
+    paths: dict[str, str],
+    fmt: str = DEFAULT_FORMAT,
+    mode: str = "errorifexists",
+) -> dict[str, str]:
+    """Write independent tables as concurrent Spark jobs; returns their paths.
+
+    ``tables`` maps a name to (DataFrame, partition columns). Small writes then overlap
+    a large one instead of waiting behind it. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [
+            pool.submit(write_table, df, paths[name], fmt, mode, partition_by)
+            for name, (df, partition_by) in tables.items()
+        ]
+        for future in futures:
+            future.result()
+    return {name: paths[name] for name in tables}
+
+
 def stream_table(
     spark: SparkSession,
     path: str,
