@@ -97,12 +97,25 @@ def test_backfill_rerun_leaves_same_tables(spark, sf001, base):
     assert sum(first.values()) == silver.count()
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf01):
-    silver = spark.read.parquet(f"{sf01}/silver_readings.parquet")
-    for report in (reports.region_severity, reports.station_daily_load, reports.rolling_critical_24h):
-        one = Counter(map(tuple, report(silver).collect()))
-        other = Counter(map(tuple, report(silver.repartition(7, "event_ts")).collect()))
-        assert one == other, report.__name__
+SILVER_REPORTS = [
+    reports.daily_region_trend, reports.hourly_profile, reports.station_daily_load, reports.hazard_rank_by_region,
+    reports.rolling_critical_24h, reports.risk_station_matrix, reports.night_critical_share,
+    reports.region_daily_peak, reports.dimension_first_seen, reports.unknown_dimension_keys,
+    reports.alert_level_crosstab, reports.alert_level_mismatch, reports.sensor_id_reuse,
+    reports.aftershock_backfill, reports.critical_dispatch_list, reports.distinct_sensors_approx,
+]
+FACT_REPORTS = [reports.kpi_cards, reports.fact_count, reports.station_performance, reports.region_severity,
+                reports.region_type_drilldown]
+
+
+@pytest.mark.parametrize("report", SILVER_REPORTS + FACT_REPORTS, ids=lambda f: f.__name__)
+def test_results_do_not_depend_on_partitioning(spark, odd, report):
+    silver = spark.read.parquet(f"{odd}/silver_readings.parquet")
+
+    def run(df):
+        return Counter(map(tuple, report(fact_rows(df) if report in FACT_REPORTS else df).collect()))
+
+    assert run(silver) == run(silver.repartition(7, "event_ts")) == run(silver.repartition(3, "station_id"))
 
 
 def test_distinct_estimate_within_five_percent(spark, sf1):
