@@ -23,6 +23,9 @@ _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}
 _HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 # Standard JSON only: bare NaN and Infinity tokens make the text invalid.
 _STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+# Field names of the enclosing object a payload is parsed inside.
+_PAYLOAD_FIELD = "payload"
+_END_FIELD = "payload_end"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -36,14 +39,17 @@ def parse_payload(raw_json: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Co
     Missing keys and JSON null give NULL; extra keys are ignored; keys match
     case-sensitively. A number read into a STRING field keeps its text; a wrongly typed
     value (``"3"`` for an INT) nulls only that field. Text that is not exactly one JSON
-    object (malformed, truncated, trailing text, an array, plain text, empty) gives NULL.
+    object (malformed, truncated, trailing text, an array, a scalar, empty) gives NULL.
 
-    The text is parsed once, wrapped as a one-element JSON array: the array parse
-    rejects anything after the object, which a plain struct parse would ignore.
+    The text is parsed once, as the value of a field of an enclosing object that ends
+    with a marker field. Spark's JSON reader ignores whatever follows a complete value,
+    so parsing the text alone would accept an object followed by junk; inside the
+    enclosing object, any such junk breaks the parse and the marker goes missing.
     """
-    wrapped = F.concat(F.lit("["), raw_json, F.lit("]"))
-    parsed = F.from_json(wrapped, T.ArrayType(schema), _STRICT_JSON)
-    return F.when(F.size(parsed) == 1, parsed[0])
+    wrapped = F.concat(F.lit('{"' + _PAYLOAD_FIELD + '":'), raw_json, F.lit(',"' + _END_FIELD + '":1}'))
+    envelope = T.StructType([T.StructField(_PAYLOAD_FIELD, schema), T.StructField(_END_FIELD, T.IntegerType())])
+    parsed = F.from_json(wrapped, envelope, _STRICT_JSON)
+    return F.when(parsed[_END_FIELD] == 1, parsed[_PAYLOAD_FIELD])
 
 
 def lenient_int(text: Column) -> Column:

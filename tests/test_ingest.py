@@ -104,7 +104,8 @@ def test_keys_are_case_sensitive(spark):
 @pytest.mark.parametrize(
     "value",
     [b'{"sensor_id": "a", "stat', b"", b'[{"sensor_id": "a"}]', b"plain text", b'{"sensor_id": "a"} tail',
-     b'{"sensor_id": "a"},{"sensor_id": "b"}', b'{"sensor_id": "a", "threat_index": NaN}', b'"text"', None],
+     b'{"sensor_id": "a"},{"sensor_id": "b"}', b'{"sensor_id": "a", "threat_index": NaN}', b'"text"', b"null", b"5",
+     b'{"sensor_id": "a"}] tail', b'{"sensor_id": "a"}}', None],
 )
 def test_non_objects_give_null_fields(spark, value):
     row = _bronze_of(spark, value)
