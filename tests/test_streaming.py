@@ -186,3 +186,15 @@ def test_every_bronze_row_is_accounted_for(spark, folder):
     assert late == 2  # D on the watermark, G behind it
     duplicates = bronze_rows - rejected - late - kept
     assert duplicates == 2  # A twice in run 1, and again from state in run 2
+
+
+def test_silver_stream_with_processing_time_clock(spark, folder):
+    inbox, silver, ckpt = f"{folder}/bronze", f"{folder}/silver", f"{folder}/_ckpt/silver"
+    rows = _bronze_rows(spark, [("P", "12:00:00")]).unionByName(
+        _bronze_rows(spark, [("Q", "12:00:00")]).withColumn(
+            "event_time", F.lit("2099-01-01T00:00:00+00:00")
+        )
+    )
+    rows.write.mode("append").parquet(inbox)
+    run_to_end(start_silver(spark, inbox, silver, ckpt, clock=F.current_timestamp()))
+    assert [r["sensor_id"] for r in spark.read.parquet(silver).collect()] == ["P"]
