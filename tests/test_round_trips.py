@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.config import ALERT_TOPIC, FACT_COLUMNS
 from hazardlake.operators.ingest import to_bronze
+from hazardlake.operators.layers import backfill
 from hazardlake.plans import capture, fleet, streams
 from hazardlake.sources.tables import read_path
 from hazardlake.sources.topic import topic_stream
@@ -115,3 +116,11 @@ def test_derived_alert_level_equals_stored(spark, sf1):
     derived = fleet.alert_level_from_threat(spark, sf1).select("sensor_id", "alert_level")
     assert derived.count() == readings.count()
     assert derived.exceptAll(readings).count() == 0
+
+
+def test_in_memory_layers_equal_the_written_backfill(spark, sf001):
+    from_tables = Counter(map(tuple, capture.medallion_backfill(spark, sf001).select(*FACT_COLUMNS).collect()))
+    layers = backfill(spark.read.parquet(f"{sf001}/alert_messages.parquet"))
+    in_memory = Counter(map(tuple, layers["fact"].select(*FACT_COLUMNS).collect()))
+    assert in_memory == from_tables
+    assert layers["dim_region"].count() == layers["silver"].select("region").distinct().count()
