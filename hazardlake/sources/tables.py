@@ -85,11 +85,3 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
-
-
-def stream_table_file(
-    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream the single table file ``<dir>/<name>.parquet``."""
-    return stream_table(spark, data_dir, schema, file_name=f"{name}.parquet",
-                        max_files_per_trigger=max_files_per_trigger)

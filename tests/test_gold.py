@@ -16,7 +16,7 @@ from hazardlake.operators import reports
 from hazardlake.operators.star import fact_rows
 from hazardlake.plans import capture, gold, silver_reports
 from hazardlake.runtime import tune_for_input
-from hazardlake.sources.catalog import refresh
+from hazardlake.sources.catalog import fact_row_count, refresh, scan_dim_region, scan_dim_station
 
 
 def _plan(df) -> str:
@@ -57,6 +57,10 @@ def test_catalog_is_idempotent_and_refreshes(spark, sf001, base):
     assert first == again == spark.read.parquet(f"{sf001}/silver_readings.parquet").count()
     assert spark.table(f"{database}.bi_dim_region").count() == spark.read.parquet(f"{base}-again/dim_region").count()
 
+    assert scan_dim_region(spark, database).count() == spark.read.parquet(f"{base}-again/dim_region").count()
+    assert scan_dim_station(spark, database).count() == spark.read.parquet(f"{base}-again/dim_station").count()
+    assert fact_row_count(spark, database).first()["fact_rows"] == first
+
     fact_path = f"{base}-again/fact_disaster"
     extra = spark.read.parquet(fact_path).limit(3).withColumn("date", F.lit(dt.date(2030, 1, 1)))
     extra.write.mode("append").partitionBy("date").parquet(fact_path)
