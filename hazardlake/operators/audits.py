@@ -49,19 +49,23 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
 def redelivery_audit(messages: DataFrame, topic: str = ALERT_TOPIC) -> DataFrame:
     """Producer retries: two or more messages with equal partition, create time and payload.
 
-    Payloads are compared through their length and SHA-256 digest, computed inside each
-    task, so the shuffle carries a fixed-size fingerprint instead of the payload bytes.
-    NULL payloads (tombstones) form one group per partition and time.
+    Payloads are compared through a fingerprint computed inside each task (length,
+    64-bit xxHash and CRC-32), so the shuffle carries a few fixed-size columns instead
+    of the payload bytes. Fingerprints only need to separate payloads that share a
+    partition and a millisecond create time, where two different payloads agreeing on
+    all three is practically impossible. NULL payloads (tombstones) form one group per
+    partition and time.
     """
     alerts = select_topic(messages, topic).select(
         "partition",
         "timestamp",
         "offset",
         F.length("value").alias("_len"),
-        F.sha2(F.col("value"), 256).alias("_digest"),
+        F.xxhash64("value").alias("_hash"),
+        F.crc32("value").alias("_crc"),
     )
     per_message = alerts.distinct()
-    grouped = per_message.groupBy("partition", "timestamp", "_len", "_digest").agg(
+    grouped = per_message.groupBy("partition", "timestamp", "_len", "_hash", "_crc").agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies")
     )
     return grouped.where(F.col("copies") >= 2).select("partition", "timestamp", "first_offset", "copies")
