@@ -62,6 +62,7 @@ def test_catalog_is_idempotent_and_refreshes(spark, sf001, base):
     assert fact_row_count(spark, database).first()["fact_rows"] == first
 
     fact_path = f"{base}-again/fact_disaster"
+    # Three made-up fact rows on a new date, appended under the registered table.
     extra = spark.read.parquet(fact_path).limit(3).withColumn("date", F.lit(dt.date(2030, 1, 1)))
     extra.write.mode("append").partitionBy("date").parquet(fact_path)
     refresh(spark, database)
