@@ -73,17 +73,18 @@ def register_table(
     spark: SparkSession,
     name: str,
     path: str,
-    partition_by: list[str] | None = None,
     database: str = DATABASE,
     fmt: str = DEFAULT_FORMAT,
 ) -> str:
-    """Register an external table over written data, or re-point it to ``path``."""
+    """Register an external table over written data, or re-point it to ``path``.
+
+    Columns and date partitions are discovered from the files.
+    """
     qualified = f"{_quote(database)}.{_quote(name)}"
     current = _location(spark, qualified)
     if current is not None and current.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
         spark.sql(f"DROP TABLE {qualified}")
     location = path.replace("'", "\\'")
-    # Columns and date partitions are taken from the written files.
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{location}'")
     return qualified
 
@@ -113,8 +114,8 @@ def serve_gold(
     Returns the fact view.
     """
     create_database(spark, database)
-    for name, partition_by in GOLD_TABLES.items():
-        register_table(spark, name, paths[name], partition_by, database, fmt)
+    for name in GOLD_TABLES:
+        register_table(spark, name, paths[name], database, fmt)
     refresh(spark, database)
     create_views(spark, database)
     return spark.table(f"{_quote(database)}.bi_fact_disaster")
