@@ -210,11 +210,13 @@ def run_together(queries: list[StreamingQuery], poll_seconds: float = 0.5, timeo
                 error = q.exception()
                 if error is not None:
                     raise error
-            if not any(q.isActive for q in queries):
+            active = [q for q in queries if q.isActive]
+            if not active:
                 return
             if timeout_seconds is not None and time.monotonic() - started > timeout_seconds:
                 raise TimeoutError(f"streaming queries still running after {timeout_seconds}s")
-            queries[0].awaitTermination(poll_seconds) if queries[0].isActive else time.sleep(poll_seconds)
+            # Returns as soon as that query ends; a failure elsewhere is seen within a poll.
+            active[0].awaitTermination(poll_seconds)
     except BaseException:
         for q in queries:
             if q.isActive:
