@@ -52,6 +52,32 @@ def parse_payload(raw_json: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Co
     return F.when(parsed[_END_FIELD] == 1, parsed[_PAYLOAD_FIELD])
 
 
+# A JSON number token, as written.
+_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+# Text Spark's JSON reader may have re-rendered: a fraction, an exponent, or a zero that
+# may have been written as -0. Plain integers keep their literal text.
+_RERENDERED = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
+
+
+def literal_number_text(raw_json: Column, key: str, parsed: Column) -> Column:
+    """The literal text of a top-level number read into a STRING field.
+
+    Spark's reader re-renders some numbers (``1.50`` as ``1.5``, ``1e2`` as ``100.0``).
+    When the parsed text looks re-rendered, the number token written after the key is
+    taken from the raw text instead, but only if the key occurs once in the text and
+    the token has the parsed value; otherwise the parsed text stands. Integers, which
+    Spark keeps literally, never reach the raw-text search.
+    """
+    suspicious = parsed.rlike(_RERENDERED) & (
+        parsed.contains(".") | parsed.contains("E") | (parsed == F.lit("0"))
+    )
+    key_pattern = '"' + key + r'"\s*:'
+    token = F.regexp_extract(raw_json, key_pattern + r"\s*" + _NUMBER_TOKEN + r"\s*[,}]", 1)
+    once = F.size(F.split(raw_json, key_pattern)) == 2
+    same = token.try_cast(T.DoubleType()) == parsed.try_cast(T.DoubleType())
+    return F.when(suspicious & (token != F.lit("")) & once & same, token).otherwise(parsed)
+
+
 def lenient_int(text: Column) -> Column:
     """Threat text to INT: optional sign, digits and fraction, truncated toward zero.
 

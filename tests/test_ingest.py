@@ -185,3 +185,19 @@ def test_parsed_fields_rederive_from_raw_text(spark, request, folder):
     again = flatten_payload(bronze.select("raw_json", "kafka_timestamp")).select(*BRONZE_COLUMNS)
     assert bronze.select(*BRONZE_COLUMNS).exceptAll(again).count() == 0
     assert again.exceptAll(bronze.select(*BRONZE_COLUMNS)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "value,threat",
+    [
+        (b'{"threat_index": 1.50}', "1.50"),
+        (b'{"threat_index": 1e2}', "1e2"),
+        (b'{"threat_index": -0}', "-0"),
+        (b'{"threat_index": 12345678901234567890.10}', "12345678901234567890.10"),
+        (b'{"threat_index": "1.50"}', "1.50"),
+        (b'{"note": "\\"threat_index\\": 9.90", "threat_index": 9.90}', "9.90"),
+        (b'{"x": {"threat_index": 1.50}}', None),
+    ],
+)
+def test_numbers_keep_their_literal_text(spark, value, threat):
+    assert _bronze_of(spark, value)["threat_index"] == threat
