@@ -160,8 +160,11 @@ FAULTS = [
     "schema_drift",
     "corrupt_json",
 ]
+# Share of readings that get a fault.
 FAULT_RATE = 0.3
+# Labels the wrong-type fault sends in place of a numeric threat.
 THREAT_LABELS = ["LOW", "HIGH", "CRITICAL", "UNKNOWN"]
+# Text of the corrupt-payload fault's marker object; it contains CORRUPTED.
 CORRUPT_PAYLOAD_MARKER = "###CORRUPTED_ALERT###"
 
 # Broadcast a dimension only below this many rows; larger ones take a shuffle join.
