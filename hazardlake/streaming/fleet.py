@@ -9,16 +9,22 @@ published again under a new sequence, so messages may repeat but none is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazardlake.config import ALERT_TOPIC, FAULT_RATE
+from hazardlake.config import ALERT_TOPIC, FAULT_RATE, READING_SCHEMA
 from hazardlake.operators.faults import labelled_payloads
+from hazardlake.sources.tables import stream_table
 from hazardlake.sources.topic import as_messages, next_sequence, publish
 from hazardlake.streaming.layers import AVAILABLE_NOW
 
 
+def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed readings arriving as files in a folder, as a stream."""
+    return stream_table(spark, path, READING_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+
+
 def start_fault_publisher(
     readings: DataFrame,
     checkpoint: str,

@@ -14,7 +14,7 @@ from hazardlake.operators.layers import backfill
 from hazardlake.plans import capture, fleet, streams
 from hazardlake.sources.tables import read_path
 from hazardlake.sources.topic import topic_stream
-from hazardlake.streaming.fleet import start_fault_publisher
+from hazardlake.streaming.fleet import readings_stream, start_fault_publisher
 from hazardlake.streaming.layers import run_to_end, start_bronze
 
 UTC = dt.timezone.utc
@@ -101,7 +101,7 @@ def test_degraded_stream_feeds_the_ingest(spark, sf1, scratch):
     halves = readings.randomSplit([0.5, 0.5], seed=3)
     for half in halves:
         half.write.mode("append").parquet(f"{folder}/readings")
-        stream = spark.readStream.schema(readings.schema).parquet(f"{folder}/readings")
+        stream = readings_stream(spark, f"{folder}/readings")
         run_to_end(start_fault_publisher(stream, f"{folder}/_ckpt/fleet", f"{folder}/topic", seed=5))
     source = topic_stream(spark, "files", path=f"{folder}/topic")
     run_to_end(start_bronze(source, f"{folder}/bronze", f"{folder}/_ckpt/bronze"))
