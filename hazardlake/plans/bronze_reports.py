@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.operators import audits
 from hazardlake.operators.layers import refine
-from hazardlake.operators.quality import annotate
+from hazardlake.operators.quality import ANNOTATED_COLUMNS, annotate
 from hazardlake.runtime import new_run_folder, table_path
 from hazardlake.sources.tables import read_path, read_table, write_table
 
@@ -19,7 +19,7 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row with its five annotations; nothing filtered."""
-    return annotate(_bronze(spark, data_dir))
+    return annotate(_bronze(spark, data_dir)).select(*ANNOTATED_COLUMNS)
 
 
 def dq_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def sensor_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the rejected, annotated bronze rows to a quarantine table and read it back."""
     out = out or table_path(new_run_folder(spark, "reject_quarantine"), "quarantine")
-    write_table(audits.reject_quarantine(annotate(_bronze(spark, data_dir))), out)
+    write_table(audits.reject_quarantine(annotate(_bronze(spark, data_dir))).select(*ANNOTATED_COLUMNS), out)
     return read_path(spark, out)
 
 
