@@ -15,7 +15,7 @@ from hazardlake.functions.parsing import decode_utf8, lenient_int, parse_event_t
 from hazardlake.functions.severity import in_range_flag
 from hazardlake.functions.timeutil import MICROS_PER_SECOND, seconds_between, utc_date
 from hazardlake.operators.ingest import MESSAGE_KEY, flatten_payload, select_topic
-from hazardlake.operators.quality import annotate, filter_rejected, is_clean
+from hazardlake.operators.quality import annotate, filter_rejected, is_clean, time_valid
 from hazardlake.operators.windows import GLOBAL_BUCKET_MICROS, prior_running_max
 
 _LATE_MINUTES = 15
@@ -276,3 +276,23 @@ def partition_lag_report(messages: DataFrame, stall_minutes: int = 5) -> DataFra
         F.count(F.when(step > stall, 1)).alias("stalls"),
         F.count(F.when(step < 0, 1)).alias("backward_steps"),
     )
+
+
+def quarantine_replay(bronze: DataFrame, proposed_tolerance_minutes: int = 15) -> DataFrame:
+    """Rejected bronze rows that a wider future tolerance would let through.
+
+    Every row is judged twice, under the current rules and with the future tolerance
+    set to ``proposed_tolerance_minutes``; rows rejected now and accepted then are
+    returned with how far ahead of broker time they are, so a rule change can be judged
+    before it touches silver. Repeated rows stay repeated.
+    """
+    now = annotate(bronze)
+    proposed = time_valid(F.col("event_ts"), F.col("kafka_timestamp"), proposed_tolerance_minutes)
+    replayed = now.withColumn("_proposed_time_valid", proposed)
+    passes = (F.col("dq_flag") == "OK") & (F.col("threat_valid") == 1) & (F.col("_proposed_time_valid") == 1)
+    return replayed.where(~is_clean() & passes).select(
+        "sensor_id",
+        "event_ts",
+        "kafka_timestamp",
+        seconds_between(F.col("event_ts"), F.col("kafka_timestamp")).alias("ahead_seconds"),
+    )

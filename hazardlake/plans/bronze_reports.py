@@ -69,6 +69,13 @@ def sensor_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sensor_clock_drift(_bronze(spark, data_dir))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, proposed_tolerance_minutes: int = 15) -> DataFrame:
+    """Rejected bronze rows that a 15-minute (or other proposed) future tolerance would
+    accept, with how far ahead of broker time each is: a rule change judged before it
+    touches silver."""
+    return audits.quarantine_replay(_bronze(spark, data_dir), proposed_tolerance_minutes)
+
+
 def reject_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the rejected, annotated bronze rows to a quarantine table and read it back."""
     out = out or table_path(new_run_folder(spark, "reject_quarantine"), "quarantine")
