@@ -9,6 +9,7 @@ blocks of bounded size. Only links that join something new leave a block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,10 @@ PERCENT = 90
 # how many pairs are compared, never the result.
 _COUNTERS = 1 << 22
 _COUNTER_BLOCKS = 16
-# Shingles in one block of sets that are compared in one task.
+# Shingles in one block of sets that are compared in one task. Each set counts as so many
+# more, which bounds the number of sets in a block.
 BLOCK_SHINGLES = 200_000
+_SET_COST = 200
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +151,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     new = np.append(True, codes[1:] != codes[:-1])
     shared = ~new | np.append(~new[1:], False)
     owner, column = owner[shared], np.cumsum(new[shared]) - 1
-    total = np.zeros((m, m), np.float64)
+    total = np.zeros((m, m), np.float32)
     width = 4096
     for begin in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [begin, begin + width])
@@ -193,13 +196,17 @@ def _links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataF
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix_group").alias("g")
     )
-    groups = signed.where("n_shingles > 0").groupBy("prefix_group").agg(F.first("prefix").alias("prefix"))
-    shingles = groups.select(F.col("prefix_group").alias("g"), F.explode("prefix").alias("shingle"))
+    groups = signed.where("n_shingles > 0").groupBy("prefix_group").agg(F.first("prefix").alias("prefix"), F.first("n_shingles").alias("n"))
+    # Similar sets have similar sizes: at most one step apart on a scale of such steps. Each
+    # group joins its own step and the next, so two that are close enough share one.
+    step = F.floor(F.log("n") / (1.0001 * math.log(100 / percent))).cast("long") if percent < 100 else F.col("n")
+    at_steps = [F.transform("prefix", lambda x, k=k: x.bitwiseXOR(F.shiftleft(step + k, 44))) for k in (0, 1)]
+    shingles = groups.select(F.col("prefix_group").alias("g"), F.explode(F.concat(*at_steps)).alias("shingle"))
     meeting = shingles.groupBy("shingle").agg(F.min("g").alias("at"), F.max("g").alias("last")).where("at < last")
     met = shingles.join(meeting.select("shingle", "at"), "shingle").select("at", "g")
     inside = classes.groupBy("g").agg(F.count("*").alias("m")).where("m > 1").select(F.col("g").alias("at"), "g")
     members = met.union(inside).distinct().join(classes, "g").select("at", "set_id", "doc_id", "n")
-    places = members.groupBy("at").agg(F.count("*").alias("m"), F.sum("n").alias("total")).where("m > 1")
+    places = members.groupBy("at").agg(F.count("*").alias("m"), F.sum(F.col("n") + _SET_COST).alias("total")).where("m > 1")
     places = places.select("at", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # Sets of a crowded meeting place are dealt into blocks, and each two blocks meet once.
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
