@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.llm.arrays import as_text, join_hash, mix, pack, unpack, words
@@ -33,6 +33,7 @@ _COUNTER_BLOCKS = 16
 # more, which bounds the number of sets in a block.
 BLOCK_SHINGLES = 200_000
 _SET_COST = 200
+_SLICE_BYTES = 6 << 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +64,7 @@ def _count(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTERS, np.uint32)
         for whole in batches:
-            for _, texts in text_slices(whole, "text"):
+            for _, texts in text_slices(whole, "text", _SLICE_BYTES):
                 codes, _ = shingle_sets(texts, size)
                 counts += np.bincount(codes & np.uint64(_COUNTERS - 1), minlength=_COUNTERS).astype(np.uint32)
         parts = [pack(x) for x in np.split(counts, _COUNTER_BLOCKS)]
@@ -112,7 +113,7 @@ def _sign(size: int, percent: int, frequency):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = frequency.value
         for whole in batches:
-            for batch, texts in text_slices(whole, "text"):
+            for batch, texts in text_slices(whole, "text", _SLICE_BYTES):
                 codes, first = shingle_sets(texts, size)
                 rank = (classes[codes & np.uint64(_COUNTERS - 1)].astype(np.uint64) << np.uint64(56)) | (codes >> np.uint64(8))
                 prefixes, groups = [], []
@@ -133,7 +134,7 @@ def _sign(size: int, percent: int, frequency):
 def _full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for _, texts in text_slices(whole, "text"):
+            for _, texts in text_slices(whole, "text", _SLICE_BYTES):
                 codes, first = shingle_sets(texts, size)
                 sets = [codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(_set_ids(codes, first), pa.binary()), pa.array(sets, pa.binary())], ["set_id", "codes"])
@@ -191,8 +192,15 @@ def _verify(percent: int):
     return run
 
 
-def _links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Verified links between classes of equal sets, enough to connect each component."""
+def _marked(step: Column) -> Column:
+    return F.transform("prefix", lambda x: x.bitwiseXOR(F.shiftleft(step, 44)))
+
+
+def _meetings(signed: DataFrame, percent: int) -> DataFrame:
+    """Where sets are to be compared: meeting place ``at`` and blocks ``x`` and ``y`` of it.
+
+    There is one row for each set and each block that its own block meets.
+    """
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix_group").alias("g")
     )
@@ -200,7 +208,7 @@ def _links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataF
     # Similar sets have similar sizes: at most one step apart on a scale of such steps. Each
     # group joins its own step and the next, so two that are close enough share one.
     step = F.floor(F.log("n") / (1.0001 * math.log(100 / percent))).cast("long") if percent < 100 else F.col("n")
-    at_steps = [F.transform("prefix", lambda x, k=k: x.bitwiseXOR(F.shiftleft(step + k, 44))) for k in (0, 1)]
+    at_steps = [_marked(step), _marked(step + 1)]
     shingles = groups.select(F.col("prefix_group").alias("g"), F.explode(F.concat(*at_steps)).alias("shingle"))
     meeting = shingles.groupBy("shingle").agg(F.min("g").alias("at"), F.max("g").alias("last")).where("at < last")
     met = shingles.join(meeting.select("shingle", "at"), "shingle").select("at", "g")
@@ -212,8 +220,7 @@ def _links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataF
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     members = members.join(places, "at").withColumn("own", own)
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("at", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "doc_id")
-    return members
+    return members.select("at", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "doc_id")
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -232,8 +239,9 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     space = Workspace(spark, "near_copies")
     frequency = spark.sparkContext.broadcast(shingle_frequency(docs, size))
     signed = space.save(docs.mapInArrow(_sign(size, percent, frequency), SIGNATURE), "signed")
-    members = space.save(_links(docs, signed, size, percent), "members")
-    wanted = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    members = space.save(_meetings(signed, percent), "members")
+    # The list of these documents grows with the corpus, so it is never broadcast.
+    wanted = docs.hint("merge").join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
     sets = wanted.mapInArrow(_full_sets(size), "set_id binary, codes binary")
     blocks = members.select("at", "x", "y", "set_id").join(sets, "set_id").groupBy("at", "x", "y")
     links = blocks.applyInArrow(_verify(percent), "a binary, b binary")

@@ -23,11 +23,11 @@ STRIPE_BYTES = 64 << 20
 _BATCH_TEXT = 16 << 20
 
 
-def text_slices(batch: pa.RecordBatch | pa.Table, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch so that each part holds a few million bytes of text (or one text)."""
+def text_slices(batch: pa.RecordBatch, column: str, most: int = _BATCH_TEXT) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut a batch so that each part holds at most ``most`` bytes of text (or one text)."""
     texts = as_text(batch.column(column))
     _, offsets = text_bytes(texts)
-    for i, j in slices(offsets, _BATCH_TEXT):
+    for i, j in slices(offsets, most):
         yield batch.slice(i, j - i), texts.slice(i, j - i)
 
 
