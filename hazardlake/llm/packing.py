@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.llm.tables import Workspace
-from hazardlake.llm.token_files import text_slices
+from hazardlake.llm.token_files import ENCODE_BYTES, text_slices
 from hazardlake.llm.tokenizing import encode_texts
 
 SEQUENCE_TOKENS = 2048
@@ -32,7 +32,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _cut(path: str, end_id: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, texts in text_slices(whole, "text"):
+            for batch, texts in text_slices(whole, "text", ENCODE_BYTES):
                 ids, first = encode_texts(texts, path)
                 ids = np.insert(ids, first[1:], np.uint32(end_id)).astype("<u4", copy=False)
                 first = first + np.arange(len(first))

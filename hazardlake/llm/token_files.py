@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlake.llm.arrays import as_text, slices, text_bytes
+from hazardlake.llm.tables import Workspace
 from hazardlake.llm.tokenizing import encode_texts
 
 STRIPE_BYTES = 64 << 20
 _BATCH_TEXT = 16 << 20
+# Larger parts repeat more of their words, which are encoded once.
+ENCODE_BYTES = 32 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = _BATCH_TEXT) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -34,7 +37,7 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = _BATCH_TEXT) ->
 def _encode(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, texts in text_slices(whole, "text"):
+            for batch, texts in text_slices(whole, "text", ENCODE_BYTES):
                 ids, first = encode_texts(texts, path)
                 ids = np.insert(ids.astype(np.int32), first[1:], end_id)
                 first = first + np.arange(len(first))
@@ -89,6 +92,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """
     tokens = read_token_files(spark, path).select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
     rows = tokens.mapInArrow(_checksums, "doc_id long, file string, n_tokens long, ids_crc32 long")
+    rows = Workspace(spark, "token_index").save(rows, "rows")
     inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
