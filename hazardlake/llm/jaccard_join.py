@@ -210,6 +210,7 @@ def _meetings(signed: DataFrame, percent: int) -> DataFrame:
     step = F.floor(F.log("n") / (1.0001 * math.log(100 / percent))).cast("long") if percent < 100 else F.col("n")
     at_steps = [_marked(step), _marked(step + 1)]
     shingles = groups.select(F.col("prefix_group").alias("g"), F.explode(F.concat(*at_steps)).alias("shingle"))
+    shingles = shingles.repartition("shingle")  # one shuffle serves the aggregate and the join
     meeting = shingles.groupBy("shingle").agg(F.min("g").alias("at"), F.max("g").alias("last")).where("at < last")
     met = shingles.join(meeting.select("shingle", "at"), "shingle").select("at", "g")
     inside = classes.groupBy("g").agg(F.count("*").alias("m")).where("m > 1").select(F.col("g").alias("at"), "g")
