@@ -23,8 +23,7 @@ _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}
 _HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 # Standard JSON only: bare NaN and Infinity tokens make the text invalid.
 _STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
-# Field names of the enclosing object a payload is parsed inside.
-_PAYLOAD_FIELD = "payload"
+# Field of the object that follows a payload in the array it is parsed in.
 _END_FIELD = "payload_end"
 
 
@@ -41,15 +40,16 @@ def parse_payload(raw_json: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Co
     value (``"3"`` for an INT) nulls only that field. Text that is not exactly one JSON
     object (malformed, truncated, trailing text, an array, a scalar, empty) gives NULL.
 
-    The text is parsed once, as the value of a field of an enclosing object that ends
-    with a marker field. Spark's JSON reader ignores whatever follows a complete value,
-    so parsing the text alone would accept an object followed by junk; inside the
-    enclosing object, any such junk breaks the parse and the marker goes missing.
+    The text is parsed once, as the first element of an array whose second element is a
+    marker. Spark's JSON reader ignores whatever follows a complete value, so parsing the
+    text alone would accept an object followed by junk; in the array, junk breaks the
+    parse, and further values make the array longer.
     """
-    wrapped = F.concat(F.lit('{"' + _PAYLOAD_FIELD + '":'), raw_json, F.lit(',"' + _END_FIELD + '":1}'))
-    envelope = T.StructType([T.StructField(_PAYLOAD_FIELD, schema), T.StructField(_END_FIELD, T.IntegerType())])
-    parsed = F.from_json(wrapped, envelope, _STRICT_JSON)
-    return F.when(parsed[_END_FIELD] == 1, parsed[_PAYLOAD_FIELD])
+    listed = F.concat(F.lit("["), raw_json, F.lit(',{"' + _END_FIELD + '":1}]'))
+    item = T.StructType([*schema.fields, T.StructField(_END_FIELD, T.IntegerType())])
+    parsed = F.from_json(listed, T.ArrayType(item), _STRICT_JSON)
+    payload = F.struct(*[parsed[0][f.name].alias(f.name) for f in schema.fields])
+    return F.when((F.size(parsed) == 2) & parsed[0].isNotNull() & (parsed[1][_END_FIELD] == 1), payload)
 
 
 # A JSON number token, as written.

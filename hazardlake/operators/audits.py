@@ -235,7 +235,7 @@ def sensor_clock_drift(bronze: DataFrame) -> DataFrame:
     per_second = F.lit(float(MICROS_PER_SECOND))
     return rows.groupBy("station_id", "date").agg(
         F.count(F.lit(1)).alias("parsed_rows"),
-        (F.sum("_skew_us").cast("double") / F.count(F.lit(1)) / per_second).alias("avg_skew_seconds"),
+        (F.sum(F.col("_skew_us").cast("decimal(20,0)")).cast("double") / F.count(F.lit(1)) / per_second).alias("avg_skew_seconds"),
         (F.max("_skew_us").cast("double") / per_second).alias("max_ahead_seconds"),
         F.count(F.when(F.col("_skew_us") > F.lit(FUTURE_TOLERANCE_MINUTES * 60 * MICROS_PER_SECOND), 1)).alias(
             "ahead_rows"

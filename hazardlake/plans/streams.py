@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.config import ALERT_TOPIC
 from hazardlake.runtime import checkpoint_path, new_run_folder, table_path
-from hazardlake.sources.tables import read_path
+from hazardlake.sources.tables import read_path, table_pattern
 from hazardlake.sources.topic import topic_stream
 from hazardlake.streaming import live
 from hazardlake.streaming.layers import (
@@ -21,9 +21,9 @@ from hazardlake.streaming.layers import (
     start_silver,
 )
 
-CAPTURE_FILE = "alert_messages.parquet"
-BRONZE_FILE = "bronze_readings.parquet"
-SILVER_FILE = "silver_readings.parquet"
+CAPTURE = "alert_messages"
+BRONZE = "bronze_readings"
+SILVER = "silver_readings"
 
 
 def bronze_ingest(
@@ -31,7 +31,7 @@ def bronze_ingest(
 ) -> DataFrame:
     """Stream the topic capture into the bronze table; return bronze read back."""
     base = base or new_run_folder(spark, "bronze_ingest")
-    source = topic_stream(spark, "files", topic, path=data_dir, file_name=CAPTURE_FILE)
+    source = topic_stream(spark, "files", topic, path=table_pattern(data_dir, CAPTURE))
     bronze = table_path(base, "bronze")
     run_to_end(start_bronze(source, bronze, checkpoint_path(base, "bronze"), trigger))
     return read_path(spark, bronze)
@@ -43,7 +43,7 @@ def silver_refine_stream(
     """Stream bronze into silver under a 15-minute watermark; return silver read back."""
     base = base or new_run_folder(spark, "silver_refine_stream")
     silver = table_path(base, "silver")
-    run_to_end(start_silver(spark, data_dir, silver, checkpoint_path(base, "silver"), trigger, bronze_file=BRONZE_FILE))
+    run_to_end(start_silver(spark, table_pattern(data_dir, BRONZE), silver, checkpoint_path(base, "silver"), trigger))
     return read_path(spark, silver)
 
 
@@ -55,7 +55,7 @@ def gold_fanout_stream(
     names = ("fact_disaster", "dim_region", "dim_station")
     paths = {n: table_path(base, n) for n in names}
     checkpoints = {n: checkpoint_path(base, n) for n in names}
-    run_together(start_gold(spark, data_dir, paths, checkpoints, trigger, silver_file=SILVER_FILE))
+    run_together(start_gold(spark, table_pattern(data_dir, SILVER), paths, checkpoints, trigger))
     return read_path(spark, paths["fact_disaster"])
 
 
@@ -74,7 +74,7 @@ def medallion_stream(
     names = ("fact_disaster", "dim_region", "dim_station")
     paths = {n: table_path(base, n) for n in names}
     checkpoints = {n: checkpoint_path(base, n) for n in ("bronze", "silver", *names)}
-    source = topic_stream(spark, "files", topic, path=data_dir, file_name=CAPTURE_FILE)
+    source = topic_stream(spark, "files", topic, path=table_pattern(data_dir, CAPTURE))
     if trigger != AVAILABLE_NOW:
         run_together(start_medallion(spark, source, bronze, silver, paths, checkpoints, trigger))
         return read_path(spark, paths["fact_disaster"])
@@ -90,7 +90,7 @@ def critical_alert_stream(
     """Live feed of critical readings with station and region attributes."""
     base = base or new_run_folder(spark, "critical_alert_stream")
     out = table_path(base, "critical_alerts")
-    silver = live.silver_stream(spark, data_dir, silver_file=SILVER_FILE)
+    silver = live.silver_stream(spark, table_pattern(data_dir, SILVER))
     run_to_end(live.start_critical_feed(silver, out, checkpoint_path(base, "critical_alerts"), trigger))
     return read_path(spark, out)
 
@@ -101,7 +101,7 @@ def live_kpi_stream(
     """Running headline figures, one snapshot row per micro-batch; return the newest."""
     base = base or new_run_folder(spark, "live_kpi_stream")
     out = table_path(base, "kpi_snapshots")
-    silver = live.silver_stream(spark, data_dir, silver_file=SILVER_FILE)
+    silver = live.silver_stream(spark, table_pattern(data_dir, SILVER))
     query = live.start_epoch_log(live.live_kpis(silver), out, checkpoint_path(base, "kpi"), "complete", trigger=trigger)
     run_to_end(query)
     return live.latest_snapshot(read_path(spark, out))
@@ -113,7 +113,7 @@ def windowed_alert_counts_stream(
     """Hourly event and critical counts per region, upserted as windows change."""
     base = base or new_run_folder(spark, "windowed_alert_counts_stream")
     out = table_path(base, "hourly_region_counts")
-    silver = live.silver_stream(spark, data_dir, silver_file=SILVER_FILE)
+    silver = live.silver_stream(spark, table_pattern(data_dir, SILVER))
     query = live.start_epoch_log(
         live.hourly_region_counts(silver), out, checkpoint_path(base, "hourly"), "update", trigger=trigger
     )

@@ -1,8 +1,7 @@
 """Batch and streaming access to the lake's tables.
 
 Tables are Parquet folders by default; ``fmt`` accepts any installed format name
-(``delta`` where its connector is on the classpath). A single Parquet file can also be
-streamed: the stream watches its folder and keeps only that file name.
+(``delta`` where its connector is on the classpath).
 """
 
 from __future__ import annotations
@@ -21,6 +20,14 @@ def table_file(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A path pattern for streaming a named table, be it one file or a folder of files.
+
+    A file stream takes a folder or a pattern, but not the name of a single file.
+    """
+    return table_file(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_file(data_dir, name))
 
@@ -36,7 +43,12 @@ def write_table(
     mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> str:
-    """Write a batch table. The default mode refuses to replace existing data."""
+    """Write a batch table. The default mode refuses to replace existing data.
+
+    Rows of one partition value are gathered first, so that each gets few files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,18 +82,14 @@ def stream_table(
     path: str,
     schema: T.StructType,
     fmt: str = DEFAULT_FORMAT,
-    file_name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a table folder as a stream: existing files first, then each new commit.
 
-    ``file_name`` restricts the stream to one file of the folder. A folder written by a
-    streaming file sink is read through the sink's commit log, so only committed files
-    are seen.
+    ``path`` may be a pattern (see ``table_pattern``). A folder written by a streaming
+    file sink is read through the sink's commit log, so only committed files are seen.
     """
     reader = spark.readStream.format(fmt).schema(schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

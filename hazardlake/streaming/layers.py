@@ -22,9 +22,6 @@ from hazardlake.operators.star import dim_region, dim_station, fact_rows
 from hazardlake.sources.tables import DEFAULT_FORMAT, stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
-# How long, in processing time, the copy filter remembers a message it has let through.
-CAPTURE_COPY_WINDOW = "1 hour"
-_ARRIVAL = "_arrival"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -58,18 +55,16 @@ def _sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger:
     return writer.start(path)
 
 
-def bronze_stream(envelopes: DataFrame, dedupe_copies: bool = True, copy_window: str = CAPTURE_COPY_WINDOW) -> DataFrame:
+def bronze_stream(envelopes: DataFrame, dedupe_copies: bool = True) -> DataFrame:
     """Envelope stream of one topic to bronze rows.
 
     A live Kafka topic delivers each offset once; a replayed capture may hold copies of
-    a message, which ``dedupe_copies`` removes. The filter's watermark runs on arrival
-    (processing) time, which only moves forward, so no message is ever dropped as
-    late; each (topic, partition, offset) is remembered for ``copy_window`` after it
-    passed, which bounds the state.
+    a message, which ``dedupe_copies`` removes, however far apart they arrive: the state
+    remembers every (topic, partition, offset) of the capture, so keep it in RocksDB
+    (``use_rocksdb_state``) for large ones.
     """
     if dedupe_copies:
-        arrived = envelopes.withColumn(_ARRIVAL, F.current_timestamp())
-        envelopes = arrived.withWatermark(_ARRIVAL, copy_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        envelopes = envelopes.dropDuplicates(MESSAGE_KEY)
     return flatten_payload(decode_envelope(envelopes)).select(*BRONZE_COLUMNS)
 
 
@@ -94,7 +89,6 @@ def start_silver(
     trigger: dict = AVAILABLE_NOW,
     fmt: str = DEFAULT_FORMAT,
     delay: str = WATERMARK_DELAY,
-    bronze_file: str | None = None,
     max_files_per_trigger: int | None = None,
     name: str | None = None,
     clock: Column | None = None,
@@ -104,7 +98,7 @@ def start_silver(
     ``clock`` is what the future check compares with: the broker time by default, or
     for example ``F.current_timestamp()`` for processing time.
     """
-    bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, fmt, bronze_file, max_files_per_trigger)
+    bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, fmt, max_files_per_trigger)
     return _sink(refine_stream(bronze, clock=clock, delay=delay), silver_path, checkpoint, name, trigger, fmt)
 
 
@@ -141,7 +135,10 @@ def insert_new_keys(batch: DataFrame, name: str, path: str, fmt: str = DEFAULT_F
     key, build, schema = DIMENSIONS[name]
     held = read_dimension(batch.sparkSession, path, schema, fmt).select(F.col(key).alias("_held"))
     fresh = batch.select(key).distinct().join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
-    build(fresh).select(*schema.fieldNames()).write.format(fmt).mode("append").save(path)
+    rows = build(fresh).select(*schema.fieldNames()).persist()
+    if not rows.isEmpty():  # most batches bring no new key and shall leave no file
+        rows.write.format(fmt).mode("append").save(path)
+    rows.unpersist()
 
 
 def start_dimension(
@@ -171,7 +168,6 @@ def start_gold(
     checkpoints: dict[str, str],
     trigger: dict = AVAILABLE_NOW,
     fmt: str = DEFAULT_FORMAT,
-    silver_file: str | None = None,
     partition_fact: bool = True,
     name_prefix: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -182,7 +178,7 @@ def start_gold(
     value, NULL included, the first time it appears and never again. With
     ``name_prefix`` the queries are named ``<prefix><table>``.
     """
-    silver = stream_table(spark, silver_path, SILVER_SCHEMA, fmt, silver_file, max_files_per_trigger)
+    silver = stream_table(spark, silver_path, SILVER_SCHEMA, fmt, max_files_per_trigger)
     parts = ["date"] if partition_fact else None
     fact = "fact_disaster"
     queries = [_sink(fact_rows(silver), paths[fact], checkpoints[fact], _named(name_prefix, fact), trigger, fmt, parts)]

@@ -33,9 +33,8 @@ CRITICAL_FEED_COLUMNS = [
 ]
 
 
-def silver_stream(spark: SparkSession, silver_path: str, fmt: str = DEFAULT_FORMAT,
-                  silver_file: str | None = None) -> DataFrame:
-    return stream_table(spark, silver_path, SILVER_SCHEMA, fmt, silver_file)
+def silver_stream(spark: SparkSession, silver_path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    return stream_table(spark, silver_path, SILVER_SCHEMA, fmt)
 
 
 def critical_feed(silver: DataFrame) -> DataFrame:

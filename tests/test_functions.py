@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hazardlake.functions.parsing import parse_payload
 from hazardlake.functions import (
     alert_level,
     disaster_risk,
@@ -142,3 +143,9 @@ def test_utc_iso_text_before_epoch(spark):
     micros = int(dt.datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC).timestamp()) * 1_000_000 + 250000
     row = spark.range(1).select(utc_iso_text(F.timestamp_micros(F.lit(micros)))).first()
     assert row[0] == "1969-12-31T23:59:59.250000+00:00"
+
+
+def test_payload_must_be_one_object(spark):
+    texts = ['{"sensor_id":"a"}', '{"sensor_id":"a"},"x":1', '{"sensor_id":"a"},{"sensor_id":"b"}', '{"sensor_id":"a"} x', '[{"sensor_id":"a"}]', "1", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string").select(parse_payload(F.col("raw"))["sensor_id"].alias("s")).collect()
+    assert [r["s"] for r in rows] == ["a", None, None, None, None, None, None]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.config import BRONZE_COLUMNS
 from hazardlake.operators.ingest import flatten_payload
-from hazardlake.plans import capture
+from hazardlake.plans import capture, streams
 from hazardlake.sources.topic import topic_stream
 from hazardlake.streaming import live
 from hazardlake.streaming.layers import (
@@ -198,3 +198,14 @@ def test_silver_stream_with_processing_time_clock(spark, folder):
     rows.write.mode("append").parquet(inbox)
     run_to_end(start_silver(spark, inbox, silver, ckpt, clock=F.current_timestamp()))
     assert [r["sensor_id"] for r in spark.read.parquet(silver).collect()] == ["P"]
+
+
+@pytest.mark.parametrize("job, table", [
+    ("bronze_ingest", "alert_messages"), ("silver_refine_stream", "bronze_readings"), ("gold_fanout_stream", "silver_readings"),
+    ("critical_alert_stream", "silver_readings"), ("live_kpi_stream", "silver_readings"),
+])
+def test_streams_read_a_folder_of_files_like_one_file(spark, sf001, scratch, job, table):
+    folder = scratch / f"{job}_folder"
+    spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(str(folder / f"{table}.parquet"))
+    run = getattr(streams, job)
+    assert run(spark, str(folder)).count() == run(spark, sf001).count() > 0
