@@ -131,17 +131,25 @@ def _sign(size: int, percent: int, frequency):
     return run
 
 
-def _full_sets(size: int):
+def _bring_sets(size: int):
+    """Full shingle sets, once for each block where they are to be compared."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for _, texts in text_slices(whole, "text", _SLICE_BYTES):
+            for batch, texts in text_slices(whole, "text", _SLICE_BYTES):
                 codes, first = shingle_sets(texts, size)
-                sets = [codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(_set_ids(codes, first), pa.binary()), pa.array(sets, pa.binary())], ["set_id", "codes"])
+                rows = []
+                for i, (own, meetings) in enumerate(zip(_set_ids(codes, first), batch["meetings"].to_pylist(), strict=True)):
+                    part = codes[first[i] : first[i + 1]].tobytes()
+                    rows += [m | {"codes": part} for m in meetings if m["set_id"] == own]
+                yield pa.RecordBatch.from_pylist(rows, _BROUGHT)
 
     return run
 
 
+_BROUGHT = pa.schema({"at": pa.int64(), "x": pa.int32(), "y": pa.int32(), "set_id": pa.binary(), "codes": pa.binary()})
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Intersection sizes of all pairs of a block's sets."""
     m = len(sets)
@@ -210,7 +218,8 @@ def _meetings(signed: DataFrame, percent: int) -> DataFrame:
     step = F.floor(F.log("n") / (1.0001 * math.log(100 / percent))).cast("long") if percent < 100 else F.col("n")
     at_steps = [_marked(step), _marked(step + 1)]
     shingles = groups.select(F.col("prefix_group").alias("g"), F.explode(F.concat(*at_steps)).alias("shingle"))
-    shingles = shingles.repartition("shingle")  # one shuffle serves the aggregate and the join
+    # One shuffle serves the aggregate and the join, as both read it with the same filter.
+    shingles = shingles.where("shingle is not null and g is not null").repartition("shingle")
     meeting = shingles.groupBy("shingle").agg(F.min("g").alias("at"), F.max("g").alias("last")).where("at < last")
     met = shingles.join(meeting.select("shingle", "at"), "shingle").select("at", "g")
     inside = classes.groupBy("g").agg(F.count("*").alias("m")).where("m > 1").select(F.col("g").alias("at"), "g")
@@ -242,9 +251,9 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCE
     signed = space.save(docs.mapInArrow(_sign(size, percent, frequency), SIGNATURE), "signed")
     members = space.save(_meetings(signed, percent), "members")
     # The list of these documents grows with the corpus, so it is never broadcast.
-    wanted = docs.hint("merge").join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    sets = wanted.mapInArrow(_full_sets(size), "set_id binary, codes binary")
-    blocks = members.select("at", "x", "y", "set_id").join(sets, "set_id").groupBy("at", "x", "y")
+    meetings = members.groupBy("doc_id").agg(F.collect_list(F.struct("at", "x", "y", "set_id")).alias("meetings"))
+    wanted = docs.hint("merge").join(meetings, "doc_id").select("text", "meetings")
+    blocks = wanted.mapInArrow(_bring_sets(size), "at long, x int, y int, set_id binary, codes binary").groupBy("at", "x", "y")
     links = blocks.applyInArrow(_verify(percent), "a binary, b binary")
     linked = components(links, space)
     # Classes of one document without links are their own component.
