@@ -106,7 +106,9 @@ def _set_ids(codes: np.ndarray, first: np.ndarray) -> list[bytes | None]:
     return out
 
 
-SIGNATURE = "doc_id long, n_shingles long, set_id binary, prefix_group long, prefix array<long>"
+SIGNATURE = "doc_id long, n_shingles long, set_id binary, prefix_group long, prefix array<long>, outline binary"
+# Bins of a set's outline: how many of its shingles have each value of their low bits.
+_BINS = 64
 
 
 def _sign(size: int, percent: int, frequency):
@@ -124,9 +126,33 @@ def _sign(size: int, percent: int, frequency):
                     groups.append(xxhash.xxh64_intdigest(prefix.tobytes(), seed=b - a) - (1 << 63) if keep else None)
                 edges = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
                 flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
+                owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                bins = np.bincount(owner * _BINS + (codes % np.uint64(_BINS)).astype(np.int64), minlength=(len(first) - 1) * _BINS)
+                outlines = [row.tobytes() for row in bins.astype(np.int32).reshape(-1, _BINS)]
                 arrays = [batch.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(_set_ids(codes, first), pa.binary())]
-                arrays += [pa.array(groups, pa.int64()), pa.ListArray.from_arrays(pa.array(edges), pa.array(flat))]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "set_id", "prefix_group", "prefix"])
+                arrays += [pa.array(groups, pa.int64()), pa.ListArray.from_arrays(pa.array(edges), pa.array(flat)), pa.array(outlines, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "set_id", "prefix_group", "prefix", "outline"])
+
+    return run
+
+
+def _possible(percent: int):
+    """Leave out the sets of a block that can't be linked with any other there.
+
+    Outlines differ by at most as much as their sets do, and linked sets of sizes a and b
+    differ by at most (100 - percent) / (100 + percent) * (a + b).
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        outlines = np.array([np.frombuffer(x, np.int32) for x in block["outline"].to_pylist()])
+        size = outlines.sum(axis=1)
+        kept = np.zeros(len(size), bool)
+        for i in range(len(size) - 1):
+            apart = np.abs(outlines[i + 1 :] - outlines[i]).sum(axis=1)
+            near = apart * (100 + percent) <= (100 - percent) * (size[i + 1 :] + size[i])
+            kept[i] |= near.any()
+            kept[i + 1 :] |= near
+        return block.drop_columns("outline").filter(pa.array(kept))
 
     return run
 
@@ -210,7 +236,7 @@ def _meetings(signed: DataFrame, percent: int) -> DataFrame:
     There is one row for each set and each block that its own block meets.
     """
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix_group").alias("g")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix_group").alias("g"), F.first("outline").alias("outline")
     )
     groups = signed.where("n_shingles > 0").groupBy("prefix_group").agg(F.first("prefix").alias("prefix"), F.first("n_shingles").alias("n"))
     # Similar sets have similar sizes: at most one step apart on a scale of such steps. Each
@@ -223,14 +249,16 @@ def _meetings(signed: DataFrame, percent: int) -> DataFrame:
     meeting = shingles.groupBy("shingle").agg(F.min("g").alias("at"), F.max("g").alias("last")).where("at < last")
     met = shingles.join(meeting.select("shingle", "at"), "shingle").select("at", "g")
     inside = classes.groupBy("g").agg(F.count("*").alias("m")).where("m > 1").select(F.col("g").alias("at"), "g")
-    members = met.union(inside).distinct().join(classes, "g").select("at", "set_id", "doc_id", "n")
+    members = met.union(inside).distinct().join(classes, "g").select("at", "set_id", "doc_id", "n", "outline")
     places = members.groupBy("at").agg(F.count("*").alias("m"), F.sum(F.col("n") + _SET_COST).alias("total")).where("m > 1")
     places = places.select("at", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # Sets of a crowded meeting place are dealt into blocks, and each two blocks meet once.
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     members = members.join(places, "at").withColumn("own", own)
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return members.select("at", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "doc_id")
+    members = members.select("at", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "doc_id", "outline")
+    kept = "at long, x int, y int, set_id binary, doc_id long"
+    return members.groupBy("at", "x", "y").applyInArrow(_possible(percent), kept)
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

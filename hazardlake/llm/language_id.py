@@ -117,6 +117,8 @@ def forward_backward(scores: np.ndarray, filled: np.ndarray, transitions: np.nda
 def fit(texts: list[str], languages: list[str], seed: int = 7) -> Model:
     """Fit on texts of known language, spliced into chains that switch between languages."""
     labels = sorted(set(languages))
+    if not labels:
+        return Model([], np.zeros((0, 0)), np.zeros((0, 0)))
     text = words(pa.array(texts, pa.string()))
     owner = np.array([labels.index(x) for x in languages])
     # Runs of 32 words in random order: a chain of several runs may change its language.

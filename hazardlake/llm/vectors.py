@@ -25,7 +25,7 @@ def usual_size(vectors: DataFrame, column: str) -> int:
 def sample(vectors: DataFrame, column: str, most: int) -> np.ndarray:
     """At most ``most`` vectors, chosen by hash, as a matrix on the driver."""
     rows = vectors.select(column).orderBy(F.xxhash64(column)).limit(most).collect()
-    return np.array([r[0] for r in rows], np.float64).reshape(len(rows), -1)
+    return np.array([r[0] for r in rows], np.float64) if rows else np.zeros((0, 0))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
