@@ -20,11 +20,10 @@ FIRST_ID = np.iinfo(np.int64).min
 
 
 def deal(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Columns chunk, doc_id and text; ``carry`` names columns to keep in a struct ``row``."""
+    """Columns chunk, doc_id and text, then those that ``carry`` names as carry0, carry1, ..."""
     parts = shuffle_width(docs.sparkSession)
     columns = [F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias(CHUNK), "doc_id", "text"]
-    if carry:
-        columns.append(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry)]).alias("row"))
+    columns += [F.col(f"`{c}`").alias(f"carry{i}") for i, c in enumerate(carry or [])]
     return docs.select(*columns)
 
 

@@ -58,7 +58,7 @@ def _entry(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
 
 
 def _train_flags(chunk: pa.Table) -> np.ndarray:
-    return chunk["row"].combine_chunks().field(0).to_numpy(zero_copy_only=False).astype(bool)
+    return chunk["carry0"].to_numpy().astype(bool)
 
 
 COUNTS = f"kind string, bucket int, {CHUNK} int, keys binary, counts binary, n_texts long, n_bytes long"

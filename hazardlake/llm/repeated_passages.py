@@ -219,10 +219,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_col
         _share_windows(size, buckets), f"bucket int, {CHUNK} int, windows binary, docs binary, again binary"
     )
     found = shared.groupBy("bucket").applyInArrow(_match_windows, f"{CHUNK} int, seen binary, own binary")
-    columns = ["doc_id"] + ["text"] * bool(carry) + ["row"] * bool(rest)
+    columns = ["doc_id"] + ["text"] * ("text" in carry) + [f"carry{i}" for i in range(len(rest))]
     schema = ", ".join(f"{c} {dealt.schema[c].dataType.simpleString()}" for c in columns)
     out = chunks.cogroup(found.groupBy(CHUNK)).applyInArrow(
         _remove(size, columns), f"{schema}, n_words long, n_removed long, kept_text string"
     )
-    kept = [F.col(f"row.c{rest.index(c)}").alias(c) if c in rest else F.col(c) for c in docs.columns if c in ["doc_id", *carry]]
+    kept = [F.col(f"carry{rest.index(c)}").alias(c) if c in rest else F.col(c) for c in docs.columns if c in ["doc_id", *carry]]
     return out.select(*kept, "n_words", "n_removed", "kept_text")
