@@ -18,9 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.plans import bronze_reports, capture, fleet, gold, silver_reports, streams
+from hazardlake.plans import bronze_reports, capture, fleet, gold, resume, silver_reports, streams
+from hazardlake.runtime import tune_for_input
 
-_PLAN_MODULES = (silver_reports, bronze_reports, capture, gold, fleet, streams)
+_PLAN_MODULES = (silver_reports, bronze_reports, capture, gold, fleet, streams, resume)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir", help="folder holding <table>.parquet files")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
+    run.add_argument("--input-gb", type=float, help="size of the tables, to set scan splits and shuffle partitions by")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
 
@@ -56,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; run 'list' to see the jobs")
     spark = SparkSession.builder.appName(f"hazardlake-{args.job}").getOrCreate()
+    if args.input_gb:
+        tune_for_input(spark, int(args.input_gb * 1e9))
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

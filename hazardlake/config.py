@@ -166,6 +166,3 @@ FAULT_RATE = 0.3
 THREAT_LABELS = ["LOW", "HIGH", "CRITICAL", "UNKNOWN"]
 # Text of the corrupt-payload fault's marker object; it contains CORRUPTED.
 CORRUPT_PAYLOAD_MARKER = "###CORRUPTED_ALERT###"
-
-# Broadcast a dimension only below this many rows; larger ones take a shuffle join.
-DIMENSION_BROADCAST_MAX_ROWS = 1_000_000

@@ -49,23 +49,22 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
 def redelivery_audit(messages: DataFrame, topic: str = ALERT_TOPIC) -> DataFrame:
     """Producer retries: two or more messages with equal partition, create time and payload.
 
-    Payloads are compared through a fingerprint computed inside each task (length,
-    64-bit xxHash and CRC-32), so the shuffle carries a few fixed-size columns instead
-    of the payload bytes. Fingerprints only need to separate payloads that share a
-    partition and a millisecond create time, where two different payloads agreeing on
-    all three is practically impossible. NULL payloads (tombstones) form one group per
-    partition and time.
+    Messages are first grouped by a 64-bit hash of the payload, computed inside each task, so
+    that this shuffle carries no payloads. Only messages of groups with two or more then
+    travel whole and are compared byte for byte. NULL payloads (tombstones) are equal.
     """
-    alerts = select_topic(messages, topic).select(
-        "partition",
-        "timestamp",
-        "offset",
-        F.length("value").alias("_len"),
-        F.xxhash64("value").alias("_hash"),
-        F.crc32("value").alias("_crc"),
+    alerts = select_topic(messages, topic).select("partition", "timestamp", "offset", "value", F.xxhash64("value").alias("_hash"))
+    groups = alerts.select("partition", "timestamp", "offset", "_hash").distinct().groupBy("partition", "timestamp", "_hash")
+    repeated = groups.count().where("count >= 2").select(
+        F.col("partition").alias("_partition"), F.col("timestamp").alias("_timestamp"), F.col("_hash").alias("_repeated")
+    )
+    same = (
+        (F.col("_hash") == F.col("_repeated"))
+        & F.col("partition").eqNullSafe(F.col("_partition"))
+        & F.col("timestamp").eqNullSafe(F.col("_timestamp"))
     )
-    per_message = alerts.distinct()
-    grouped = per_message.groupBy("partition", "timestamp", "_len", "_hash", "_crc").agg(
+    candidates = alerts.join(repeated, same, "left_semi").select("partition", "timestamp", "offset", "value").distinct()
+    grouped = candidates.groupBy("partition", "timestamp", "value").agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies")
     )
     return grouped.where(F.col("copies") >= 2).select("partition", "timestamp", "first_offset", "copies")

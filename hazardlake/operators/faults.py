@@ -15,7 +15,7 @@ from hazardlake.functions.encoding import json_object, reading_fields
 from hazardlake.functions.timeutil import add_minutes
 
 _DRAW_RESOLUTION = 1 << 30
-DONOR_BUCKETS = 4096
+READINGS_PER_DONOR = 4
 
 
 def draw(seed: int, salt: str, key: Column | None = None) -> Column:
@@ -34,11 +34,8 @@ def draw_unit(seed: int, salt: str) -> Column:
     return F.pmod(draw(seed, salt), F.lit(_DRAW_RESOLUTION)).cast("double") / F.lit(float(_DRAW_RESOLUTION))
 
 
-def donor_ids(readings: DataFrame, seed: int, buckets: int = DONOR_BUCKETS) -> DataFrame:
-    """One donor sensor_id per hash bucket: the bucket's reading with the smallest rank hash.
-
-    The result has at most ``buckets`` rows, so it is safe to broadcast.
-    """
+def donor_ids(readings: DataFrame, seed: int, buckets: int) -> DataFrame:
+    """One donor sensor_id per hash bucket: the bucket's reading with the smallest rank hash."""
     return (
         readings.select(
             F.pmod(draw(seed, "donor_bucket"), F.lit(buckets)).alias("_donor_bucket"),
@@ -50,11 +47,15 @@ def donor_ids(readings: DataFrame, seed: int, buckets: int = DONOR_BUCKETS) -> D
     )
 
 
-def with_donors(readings: DataFrame, seed: int, buckets: int = DONOR_BUCKETS) -> DataFrame:
-    """Attach ``_donor_id``: the sensor_id of some reading of the same table, maybe its own."""
-    bucketed = readings.withColumn("_donor_bucket", F.pmod(draw(seed, "donor_bucket"), F.lit(buckets)))
-    donors = F.broadcast(donor_ids(readings, seed, buckets))
-    return bucketed.join(donors, "_donor_bucket", "left").drop("_donor_bucket")
+def with_donors(receivers: DataFrame, readings: DataFrame, seed: int) -> DataFrame:
+    """Attach ``_donor_id`` to some of the readings: the sensor_id of a reading of the table, maybe its own.
+
+    There is a bucket, and so a donor, for every ``READINGS_PER_DONOR`` readings: the number
+    of ids in use twice grows with the table.
+    """
+    buckets = max(1, readings.count() // READINGS_PER_DONOR)
+    bucketed = receivers.withColumn("_donor_bucket", F.pmod(draw(seed, "donor_bucket"), F.lit(buckets)))
+    return bucketed.join(donor_ids(readings, seed, buckets), "_donor_bucket", "left").drop("_donor_bucket")
 
 
 def clean_payload() -> Column:
@@ -92,7 +93,7 @@ def fault_payload(fault: str, seed: int, donor: Column | None = None) -> Column:
 def apply_fault(readings: DataFrame, fault: str, seed: int = 0) -> DataFrame:
     """Every reading sent under one fault: (sensor_id, payload)."""
     if fault == "duplicate_sensor":
-        readings = with_donors(readings, seed)
+        readings = with_donors(readings, readings, seed)
     return readings.select("sensor_id", fault_payload(fault, seed).alias("payload"))
 
 
@@ -105,8 +106,14 @@ def fault_label(seed: int, rate: float = FAULT_RATE) -> Column:
 
 
 def labelled_payloads(readings: DataFrame, rate: float = FAULT_RATE, seed: int = 0) -> DataFrame:
-    """The readings with ``fault`` (NULL when clean) and the ``payload`` text sent."""
-    labelled = with_donors(readings, seed).withColumn("fault", fault_label(seed, rate))
+    """The readings with ``fault`` (NULL when clean) and the ``payload`` text sent.
+
+    Only readings that send another sensor's id are joined with donors.
+    """
+    labelled = readings.withColumn("fault", fault_label(seed, rate))
+    borrows = F.col("fault").eqNullSafe("duplicate_sensor")
+    borrowers = with_donors(labelled.where(borrows), readings, seed)
+    labelled = labelled.where(~borrows).withColumn("_donor_id", F.lit(None).cast("string")).unionByName(borrowers)
     payload = F.when(F.col("fault").isNull(), clean_payload())
     for fault in FAULTS:
         payload = payload.when(F.col("fault") == F.lit(fault), fault_payload(fault, seed))

@@ -173,14 +173,22 @@ def night_critical_share(silver: DataFrame) -> DataFrame:
     return grouped.withColumn("night_critical_share", share.cast("double"))
 
 
-def region_daily_peak(silver: DataFrame) -> DataFrame:
+def daily_peaks(silver: DataFrame) -> DataFrame:
+    """The highest threat of each region and UTC day."""
+    dated = silver.select("region", utc_date(F.col("event_ts")).alias("date"), "threat_index_int")
+    return dated.groupBy("region", "date").agg(F.max("threat_index_int").alias("max_threat"))
+
+
+def region_daily_peak(silver: DataFrame, peaks: DataFrame | None = None) -> DataFrame:
     """Readings at the highest threat of their region and day, ties kept.
 
     The per-day peaks are a small aggregate joined back on (region, date, threat), so
-    only tied readings survive the join and no region-day is gathered into one task.
+    only tied readings survive the join and no region-day is gathered into one task. Pass
+    ``daily_peaks`` as a written table: the planner then knows its size and need not shuffle
+    the readings.
     """
     dated = silver.select("region", utc_date(F.col("event_ts")).alias("date"), "threat_index_int", "sensor_id", "event_ts")
-    peaks = dated.groupBy("region", "date").agg(F.max("threat_index_int").alias("max_threat"))
+    peaks = daily_peaks(silver) if peaks is None else peaks
     peaks = peaks.select(F.col("region").alias("_r"), F.col("date").alias("_d"), "max_threat")
     cond = (
         dated["region"].eqNullSafe(peaks["_r"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.config import DIMENSION_BROADCAST_MAX_ROWS, FACT_COLUMNS
+from hazardlake.config import FACT_COLUMNS
 from hazardlake.functions.lookups import disaster_risk, region_type, response_time_mins, station_type
 from hazardlake.functions.timeutil import utc_date
 
@@ -38,24 +38,13 @@ def dim_station(silver: DataFrame) -> DataFrame:
     return station_attributes(silver.select("station_id").distinct()).select(*DIM_STATION_COLUMNS)
 
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    broadcast_max_rows: int = DIMENSION_BROADCAST_MAX_ROWS,
-    dim_rows: int | None = None,
-) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left join a dimension on its key, NULL matching NULL; no fact row is lost.
 
-    The dimension is broadcast only when its row count is known to be at most
-    ``broadcast_max_rows`` (pass ``dim_rows`` when known; otherwise it is counted, which
-    is cheap on a written dimension table). A larger dimension takes a shuffle join, where
-    adaptive execution splits hot keys.
+    Pass a written dimension: its size in bytes is then known, and the planner broadcasts it
+    below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles above it.
     """
-    rows = dim_rows if dim_rows is not None else dim.count()
     attrs = [c for c in dim.columns if c != key]
     right = dim.select(F.col(key).alias("_dim_key"), *attrs)
-    if rows <= broadcast_max_rows:
-        right = F.broadcast(right)
     joined = fact.join(right, fact[key].eqNullSafe(right["_dim_key"]), "left")
     return joined.select(*fact.columns, *attrs)

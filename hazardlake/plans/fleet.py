@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from hazardlake.config import ALERT_TOPIC, FAULT_RATE
 from hazardlake.functions.encoding import encode_payload as payload_bytes
-from hazardlake.functions.parsing import decode_utf8
 from hazardlake.functions.severity import alert_level
 from hazardlake.operators import faults
-from hazardlake.operators.ingest import flatten_payload
+from hazardlake.operators.ingest import to_bronze
 from hazardlake.operators.layers import refine
 from hazardlake.runtime import new_run_folder, table_path
 from hazardlake.sources.tables import read_path, read_table, write_table
-from hazardlake.sources.topic import as_messages, publish
+from hazardlake.sources.topic import as_messages, envelopes, publish
 
 READINGS = "sensor_readings"
 DEFAULT_SEED = 42
@@ -96,16 +95,12 @@ def fault_resilience_test(
     silver tables written here.
     """
     base = base or new_run_folder(spark, "fault_resilience_test")
-    labelled = faults.labelled_payloads(_readings(spark, data_dir), rate, seed).select(
-        F.coalesce(F.col("fault"), F.lit("clean")).alias("fault"),
-        F.encode(F.col("payload"), "UTF-8").alias("value"),
-        F.col("event_time").alias("timestamp"),
-    )
-    messages = write_table(labelled, table_path(base, "messages"))
-    decoded = read_path(spark, messages).select(
-        decode_utf8(F.col("value")).alias("raw_json"), F.col("timestamp").alias("kafka_timestamp"), "fault"
-    )
-    bronze = write_table(flatten_payload(decoded, extra=["fault"]), table_path(base, "bronze"))
+    labelled = faults.labelled_payloads(_readings(spark, data_dir), rate, seed)
+    sent = envelopes(as_messages(labelled.select("*", F.encode("payload", "UTF-8").alias("value")), carry=["event_time", "fault"]),
+                     carry=["event_time", "fault"])
+    stamped = sent.withColumn("timestamp", F.col("event_time")).drop("event_time").fillna("clean", "fault")
+    messages = write_table(stamped, table_path(base, "messages"))
+    bronze = write_table(to_bronze(read_path(spark, messages), extra=["fault"]), table_path(base, "bronze"))
     silver = write_table(refine(read_path(spark, bronze), extra=["fault"]), table_path(base, "silver"))
     built = read_path(spark, messages).select("fault", F.lit(1).alias("_built"), F.lit(0).alias("_kept"))
     kept = read_path(spark, silver).select("fault", F.lit(0).alias("_built"), F.lit(1).alias("_kept"))

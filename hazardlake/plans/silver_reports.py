@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.operators import reports
 from hazardlake.operators.star import fact_rows
-from hazardlake.sources.tables import read_table
+from hazardlake.runtime import new_run_folder, table_path
+from hazardlake.sources.tables import read_path, read_table, write_table
 
 SILVER = "silver_readings"
 
@@ -59,7 +60,9 @@ def night_critical_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each region and UTC day, the readings at that day's highest threat, ties kept."""
-    return reports.region_daily_peak(_silver(spark, data_dir))
+    silver = _silver(spark, data_dir)
+    peaks = write_table(reports.daily_peaks(silver), table_path(new_run_folder(spark, "region_daily_peak"), "peaks"))
+    return reports.region_daily_peak(silver, read_path(spark, peaks))
 
 
 def dimension_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,13 +98,12 @@ def critical_alert_stream(
 def live_kpi_stream(
     spark: SparkSession, data_dir: str, base: str | None = None, trigger: dict = AVAILABLE_NOW
 ) -> DataFrame:
-    """Running headline figures, one snapshot row per micro-batch; return the newest."""
+    """Running headline figures, one row that each micro-batch replaces."""
     base = base or new_run_folder(spark, "live_kpi_stream")
-    out = table_path(base, "kpi_snapshots")
+    out = table_path(base, "kpis")
     silver = live.silver_stream(spark, table_pattern(data_dir, SILVER))
-    query = live.start_epoch_log(live.live_kpis(silver), out, checkpoint_path(base, "kpi"), "complete", trigger=trigger)
-    run_to_end(query)
-    return live.latest_snapshot(read_path(spark, out))
+    run_to_end(live.start_live_table(live.live_kpis(silver), out, checkpoint_path(base, "kpi"), trigger=trigger))
+    return live.read_live(spark, out)
 
 
 def windowed_alert_counts_stream(
@@ -114,8 +113,6 @@ def windowed_alert_counts_stream(
     base = base or new_run_folder(spark, "windowed_alert_counts_stream")
     out = table_path(base, "hourly_region_counts")
     silver = live.silver_stream(spark, table_pattern(data_dir, SILVER))
-    query = live.start_epoch_log(
-        live.hourly_region_counts(silver), out, checkpoint_path(base, "hourly"), "update", trigger=trigger
-    )
-    run_to_end(query)
-    return live.latest_per_key(read_path(spark, out), ["window_start", "region"])
+    counts, keys = live.hourly_region_counts(silver), ["window_start", "region"]
+    run_to_end(live.start_live_table(counts, out, checkpoint_path(base, "hourly"), keys, trigger=trigger))
+    return live.read_live(spark, out)

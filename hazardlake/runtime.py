@@ -47,7 +47,6 @@ def tune_for_input(
     spark: SparkSession,
     input_bytes: int,
     target_partition_bytes: int = 256 * 1024 * 1024,
-    max_shuffle_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Size scans and shuffles for an input of ``input_bytes``; returns what was set.
 
@@ -57,7 +56,7 @@ def tune_for_input(
     shuffle partition count of its checkpoint's first run, so call this before starting
     a new checkpoint. Only session-level SQL settings are changed.
     """
-    partitions = max(200, min(max_shuffle_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

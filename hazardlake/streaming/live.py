@@ -1,13 +1,17 @@
 """Live dashboard feeds from the silver stream.
 
-Aggregated feeds are written as an epoch log: each micro-batch appends the rows it
-changed, tagged with its batch id, and readers take the newest row per key. That is an
-upsert on plain files. A replayed batch after a failure writes the same rows again under
-the same epoch, which readers collapse, so the feed stays exactly-once for readers.
+An aggregated feed is a small table that every micro-batch replaces: the batch writes a
+new version of the whole table beside the old one, and ``read_live`` reads the newest
+complete version. A reader never sees half a table. A batch that is replayed after a
+failure finds its version written and leaves it, or builds it again from the version before.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hazardlake.config import SILVER_SCHEMA, WATERMARK_DELAY
 from hazardlake.operators.reports import critical_dispatch_list, kpi_cards
 from hazardlake.operators.star import fact_rows
+from hazardlake.runtime import table_path
 from hazardlake.sources.tables import DEFAULT_FORMAT, stream_table
 from hazardlake.streaming.layers import AVAILABLE_NOW
 
-EPOCH = "epoch"
+# A version is a folder "v<batch id>-<random part>" that holds the marker of a finished write.
+_VERSION = "v{:012d}-{}"
+_FINISHED = "v*/_SUCCESS"
 CRITICAL_FEED_COLUMNS = [
     "sensor_id",
     "event_ts",
@@ -54,49 +61,62 @@ def start_critical_feed(silver: DataFrame, path: str, checkpoint: str, trigger:
     return (writer.queryName(name) if name else writer).start(path)
 
 
-def _epoch_log_writer(path: str, fmt: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn(EPOCH, F.lit(int(epoch)).cast("bigint")).write.format(fmt).mode("append").partitionBy(
-            EPOCH
-        ).save(path)
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of each complete version of a live table, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(table_path(path, _FINISHED))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() for f in found]
+    return sorted((int(f.getName()[1:].split("-")[0]), f.toString()) for f in folders)
 
-    return write
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
-def start_epoch_log(aggregated: DataFrame, path: str, checkpoint: str, output_mode: str,
-                    name: str | None = None, trigger: dict = AVAILABLE_NOW,
-                    fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
-    """Append each micro-batch's changed rows to ``path`` under its epoch."""
-    writer = (
-        aggregated.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(_epoch_log_writer(path, fmt))
-    )
-    return (writer.queryName(name) if name else writer).start()
+
+def read_live(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """The live table as the last finished micro-batch left it."""
+    return spark.read.format(fmt).load(_versions(spark, path)[-1][1])
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Current table of an epoch log: for each key, its row from the newest epoch."""
-    columns = [c for c in log.columns if c != EPOCH]
-    newest = log.groupBy(*[F.col(k) for k in keys]).agg(F.max(EPOCH).alias("_newest"))
-    newest = newest.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], "_newest")
-    cond = None
-    for i, k in enumerate(keys):
-        c = log[k].eqNullSafe(newest[f"_k_{i}"])
-        cond = c if cond is None else cond & c
-    cond = cond & (log[EPOCH] == newest["_newest"])
-    return log.join(newest, cond, "inner").select(*columns).distinct()
+def _upsert(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with the rows of ``changed`` in place of those with the same keys, NULL matching NULL."""
+    replaced = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    return current.join(replaced, same, "left_anti").unionByName(changed)
 
 
-def latest_snapshot(log: DataFrame) -> DataFrame:
-    """Current row of a single-row epoch log: the rows of the newest epoch.
+def start_live_table(aggregated: DataFrame, path: str, checkpoint: str, keys: list[str] | None = None,
+                     name: str | None = None, trigger: dict = AVAILABLE_NOW,
+                     fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
+    """Keep the table at ``path`` equal to a streaming aggregate.
 
-    The newest epoch is a one-row aggregate, broadcast back onto the log.
+    With ``keys`` each micro-batch replaces the rows of the keys it changed; without, it
+    replaces the whole table. Of the versions that this query wrote, the newest two stay, so
+    that readers of the last one can finish.
     """
-    columns = [c for c in log.columns if c != EPOCH]
-    newest = log.agg(F.max(EPOCH).alias("_newest"))
-    return log.join(F.broadcast(newest), log[EPOCH] == newest["_newest"], "inner").select(*columns).distinct()
+    written: list[str] = []
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        versions = _versions(spark, path)
+        if any(done >= epoch for done, _ in versions):
+            return
+        if keys and versions:
+            batch = _upsert(spark.read.format(fmt).load(versions[-1][1]), batch, keys)
+        folder = table_path(path, _VERSION.format(epoch, uuid.uuid4().hex[:8]))
+        batch.coalesce(1).write.format(fmt).save(folder)
+        written.append(folder)
+        while len(written) > 2:
+            _remove(spark, written.pop(0))
+
+    writer = (
+        aggregated.writeStream.outputMode("update" if keys else "complete")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .foreachBatch(write)
+    )
+    return (writer.queryName(name) if name else writer).start()
 
 
 def live_kpis(silver: DataFrame) -> DataFrame:

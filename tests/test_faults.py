@@ -134,3 +134,11 @@ def _lost_repeated_keys(readings) -> int:
         claims.sort()
         lost += sum(1 for _, fault in claims[1:] if fault == "duplicate_sensor")
     return lost
+
+
+def test_more_readings_lend_their_id_on_a_larger_table(spark, sf001, readings):
+    few = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+    donors = [
+        faults.with_donors(r, r, 1).select("_donor_id").distinct().count() / r.count() for r in (few, readings)
+    ]
+    assert min(donors) > 0.15 and abs(donors[0] - donors[1]) < 0.1

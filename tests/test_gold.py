@@ -172,7 +172,7 @@ def test_tuning_sizes_partitions_from_input(spark):
         small = tune_for_input(spark, 10 * 1024**3)
         assert small["spark.sql.shuffle.partitions"] == "200"
         large = tune_for_input(spark, 100 * 1024**4)
-        assert large["spark.sql.shuffle.partitions"] == "100000"
+        assert large["spark.sql.shuffle.partitions"] == "409600"
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     finally:
         for key, value in before.items():

@@ -106,18 +106,23 @@ def test_dimension_keys_emitted_once_across_batches(spark, folder):
     assert regions == ["", "COASTAL"]
 
 
-def test_live_kpis_accumulate_over_batches(spark, folder):
+def test_live_tables_hold_the_current_rows_after_every_batch_and_restart(spark, folder):
     inbox, silver, ckpt = f"{folder}/bronze", f"{folder}/silver", f"{folder}/_ckpt/silver"
-    kpi, kpi_ckpt = f"{folder}/kpi", f"{folder}/_ckpt/kpi"
+    kpis, hours = f"{folder}/kpis", f"{folder}/hours"
     for readings in RUNS:
         _bronze_rows(spark, readings).write.mode("append").parquet(inbox)
         run_to_end(start_silver(spark, inbox, silver, ckpt))
-        stream = live.silver_stream(spark, silver)
-        run_to_end(live.start_epoch_log(live.live_kpis(stream), kpi, kpi_ckpt, "complete", "kpis"))
-    latest = live.latest_snapshot(spark.read.parquet(kpi)).collect()
-    assert len(latest) == 1
-    assert latest[0]["events"] == len(EXPECTED)
-    assert latest[0]["sum_threat"] == 50.0 * len(EXPECTED)
+        for _ in range(2):  # the second start finds no new input
+            stream = live.silver_stream(spark, silver)
+            run_to_end(live.start_live_table(live.live_kpis(stream), kpis, f"{folder}/_ckpt/kpis"))
+            run_to_end(live.start_live_table(live.hourly_region_counts(stream), hours, f"{folder}/_ckpt/hours",
+                                             ["window_start", "region"]))
+        stored = spark.read.parquet(silver)
+        row, = live.read_live(spark, kpis).collect()
+        assert (row["events"], row["sum_threat"]) == (stored.count(), 50.0 * stored.count())
+        counted = live.read_live(spark, hours).select("window_start", "region", "events").collect()
+        expected = stored.groupBy(F.date_trunc("hour", "event_ts"), "region").count().collect()
+        assert sorted(map(tuple, counted)) == sorted(map(tuple, expected))
 
 
 def test_run_together_stops_siblings_on_failure(spark, folder):
