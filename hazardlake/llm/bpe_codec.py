@@ -13,37 +13,41 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
-from hazardlake.llm.token_files import text_slices
-from hazardlake.llm.tokenizing import byte_letters, load_tokenizer
+from hazardlake.llm.arrays import text_bytes
+from hazardlake.llm.token_files import ENCODE_BYTES, text_slices
+from hazardlake.llm.tokenizing import byte_letters, gather, load_tokenizer
 
 
 class MergeRules:
     """Merge ranks, symbols and the word split of a vocabulary file."""
 
     def __init__(self, path: str):
+        from tokenizers import Regex, pre_tokenizers
+
         tokenizer = load_tokenizer(path)
         self.normalize = tokenizer.normalizer.normalize_str
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         split = next(p for p in content["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.split = regex.compile(split["pattern"]["Regex"])
+        self.pattern = split["pattern"]["Regex"]
+        self.pre_split = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True).pre_tokenize_str
         model = content["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.special_split = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
+        self.special_split = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.size = max(self.vocabulary.values()) + 1
         names = {i: t for t, i in self.vocabulary.items()} | {i: t for t, i in self.special.items()}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         key = np.array([self.vocabulary[a] * self.size + self.vocabulary[b] for a, b in merges], np.int64)
         order = np.argsort(key, kind="stable")
@@ -53,6 +57,10 @@ class MergeRules:
         self.inner = np.array([self.vocabulary.get(letters[b], -1) for b in range(256)], np.int64)
         self.final = np.array([self.vocabulary.get(letters[b] + self.suffix, -1) for b in range(256)], np.int64)
 
+    def split(self, text: str) -> list[str]:
+        """Normalized pieces of a text, by the library's own Unicode tables."""
+        return [piece for piece, _ in self.pre_split(self.normalize(text))] if text else []
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's merge rule, or -1."""
         key = left * self.size + right
@@ -104,12 +112,9 @@ def _every_other(places: np.ndarray, after: np.ndarray) -> np.ndarray:
     return places[(at - head) % 2 == 0]
 
 
-def encode_words(pieces: list[str], rules: MergeRules) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each piece, flat, with offsets."""
-    raw = [p.encode() for p in pieces]
-    size = np.array([len(p) for p in raw], np.int64)
-    data = np.frombuffer(b"".join(raw), np.uint8)
-    first = np.concatenate(([0], np.cumsum(size))).astype(np.int64)
+def encode_pieces(pieces: pa.Array, rules: MergeRules) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each piece, flat, with offsets; no piece is empty."""
+    data, first = text_bytes(pieces)
     symbol = rules.inner[data]
     symbol[first[1:] - 1] = rules.final[data[first[1:] - 1]]
     n = len(symbol)
@@ -118,6 +123,10 @@ def encode_words(pieces: list[str], rules: MergeRules) -> tuple[np.ndarray, np.n
     before[first[:-1]] = n
     symbol = np.append(symbol, -1)
     after, before = np.append(after, n), np.append(before, n)
+    for k in np.flatnonzero(pc.is_in(pieces, pa.array(rules.special, pieces.type)).to_numpy(zero_copy_only=False)):
+        begin, end = first[k], first[k + 1]
+        symbol[begin:end], after[begin:end] = -2, n
+        symbol[begin] = rules.special[pieces[k].as_py()]
     index = PairIndex()
     places = np.flatnonzero(after[:n] < n)
     index.add(rules.rank(symbol[places], symbol[after[places]]), places)
@@ -148,66 +157,60 @@ def encode_words(pieces: list[str], rules: MergeRules) -> tuple[np.ndarray, np.n
     return symbol[:n][kept].astype(np.uint32), np.concatenate(([0], np.cumsum(kept)))[first]
 
 
-def _pieces(chunk: str, rules: MergeRules) -> list[str]:
-    """Pieces of one white-space separated chunk; special tokens stay whole."""
-    if "<" not in chunk:
-        text = rules.normalize(chunk) if not chunk.isascii() else chunk.lower()
-        return [text] if text.isalpha() else rules.split.findall(text)
+def _cut(chunk: str, rules: MergeRules) -> str:
+    """The pieces of one chunk, one a line; special tokens stay whole."""
     out, at = [], 0
-    for found in rules.special_split.finditer(chunk):
-        out += rules.split.findall(rules.normalize(chunk[at : found.start()])) + [found.group()]
+    for found in rules.special_split.finditer(chunk) if "<" in chunk else ():
+        out += rules.split(chunk[at : found.start()]) + [found.group()]
         at = found.end()
-    return out + rules.split.findall(rules.normalize(chunk[at:]))
-
-
-def encode_chunks(chunks: list[str], rules: MergeRules) -> tuple[list[bytes], list[bytes], list[int]]:
-    """For each chunk: its ids as bytes, its decoded text, and its number of ids."""
-    known: dict[str, int] = {}
-    owned = [[known.setdefault(p, len(known)) for p in _pieces(c, rules)] for c in chunks]
-    pieces = [p for p in known if p not in rules.special]
-    ids, first = encode_words(pieces, rules) if pieces else (np.zeros(0, np.uint32), np.zeros(1, np.int64))
-    raw, edges = ids.astype("<u4").tobytes(), (first * 4).tolist()
-    names = rules.names
-    listed = ids.tolist()
-    bounds = first.tolist()
-    coded = dict(zip(pieces, zip(edges[:-1], edges[1:], bounds[:-1], bounds[1:], strict=True), strict=True))
-    as_bytes, as_text, count = [], [], []
-    for p in known:
-        if p in coded:
-            a, b, i, j = coded[p]
-            as_bytes.append(raw[a:b])
-            as_text.append(" ".join([names[x] for x in listed[i:j]]).encode())
-            count.append(j - i)
-        else:
-            as_bytes.append(rules.special[p].to_bytes(4, "little"))
-            as_text.append(p.encode())
-            count.append(1)
-    joined = [own if len(own) != 1 else None for own in owned]
-    return (
-        [as_bytes[own[0]] if more is None else b"".join([as_bytes[k] for k in more]) for own, more in zip(owned, joined, strict=True)],
-        [as_text[own[0]] if more is None else b" ".join([as_text[k] for k in more]) for own, more in zip(owned, joined, strict=True)],
-        [sum([count[k] for k in own]) for own in owned],
-    )
+    return "\n".join(out + rules.split(chunk[at:]))
+
+
+def split_chunks(chunks: pa.Array, rules: MergeRules) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of all white-space separated chunks in a row, and each chunk's offsets in them.
+
+    Arrow splits plain ASCII; the library's normalizer and split take the other chunks.
+    """
+    lines = pc.replace_substring_regex(pc.ascii_lower(chunks), f"({rules.pattern})", "\\1\n")
+    odd = pc.or_(pc.invert(pc.string_is_ascii(chunks)), pc.match_substring(chunks, "<"))
+    lines = pc.replace_with_mask(lines, odd, pa.array([_cut(c, rules) for c in chunks.filter(odd).to_pylist()], lines.type))
+    lists = pc.split_pattern(lines, "\n")
+    pieces = lists.flatten()
+    full = pc.not_equal(pieces, "")
+    before = np.concatenate(([0], np.cumsum(full.to_numpy(zero_copy_only=False))))
+    return pieces.filter(full), before[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+
+
+def encode_texts(texts: pa.Array, rules: MergeRules) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, flat, and each text's offsets in them.
+
+    Each distinct chunk is split once, and each distinct piece is encoded once.
+    """
+    lists = pc.split_pattern_regex(texts, r"[ \t\n\x0b\f\r]+")
+    chunks = lists.flatten().dictionary_encode()
+    pieces, cuts = split_chunks(chunks.dictionary, rules)
+    pieces = pieces.dictionary_encode()
+    if not len(pieces):
+        return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+    ids, first = gather(*encode_pieces(pieces.dictionary, rules), pieces.indices.to_numpy())
+    ids, first = gather(ids, first[cuts], chunks.indices.to_numpy())
+    return ids, first[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+
+
+def decode_ids(ids: np.ndarray, first: np.ndarray, rules: MergeRules) -> pa.Array:
+    """The tokens of each text, joined by spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), rules.names.take(pa.array(ids))), " ")
 
 
 def _codec(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = load_rules(path)
         for whole in batches:
-            for batch, texts in text_slices(whole, "text"):
-                lists = pc.split_pattern_regex(texts, r"[ \t\n\x0b\f\r]+")
-                words = lists.flatten().dictionary_encode()
-                ids, decoded, count = encode_chunks(words.dictionary.to_pylist(), rules)
-                offsets = (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
-                where = words.indices.to_pylist()
-                all_ids, all_text, all_count = [], [], []
-                for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                    own = where[a:b]
-                    all_ids.append(b"".join([ids[k] for k in own]))
-                    all_text.append(b" ".join([decoded[k] for k in own if count[k]]))
-                    all_count.append(len(all_ids[-1]) // 4)
-                arrays = [batch.column("doc_id"), pa.array(all_count, pa.int64()), pa.array(all_ids, pa.binary())]
-                arrays.append(pa.array(all_text, pa.binary()).cast(pa.string()))
+            for batch, texts in text_slices(whole, "text", ENCODE_BYTES):
+                ids, first = encode_texts(texts, rules)
+                edges, data = pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))
+                as_bytes = pa.Array.from_buffers(pa.binary(), len(texts), [None, edges, data])
+                arrays = [batch.column("doc_id"), pa.array(np.diff(first)), as_bytes, decode_ids(ids, first, rules)]
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_tokens", "ids", "decoded"])
 
     return run

@@ -140,6 +140,19 @@ def test_pair_index_codec_equals_the_library(docs, no_docs):
     assert encode_decode(no_docs, path).count() == 0
 
 
+def test_pair_index_codec_on_odd_characters(spark):
+    """Made-up texts: white space of all kinds, marks, contractions, special tokens, rare letters."""
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = load_tokenizer(path)
+    random.seed(5)
+    parts = [*"abcsTdlmreLV'12 \n\t.,<|>é\u0301İßΣ中🙂\x1c\x0b\x85\u00a0\u1c89\u208f", "<|endoftext|>", "the ", "aaaa"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 60))) for _ in range(2000)]
+    for row in encode_decode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect():
+        ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert np.frombuffer(row["ids"], "<u4").tolist() == ids
+        assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+
+
 def test_document_scores(docs, no_docs):
     held_out = F.col("doc_id") % 5 == 0
     texts = {i: _split((t or "").translate(LOWER)) for i, t in _made_up_texts()}
