@@ -28,6 +28,8 @@ SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 3000
 # Words labelled together; a longer text is labelled in consecutive chains.
 CHAIN_WORDS = 128
+# Texts read, distinct words scored and chains labelled at a time, which bounds memory.
+_STEP_TEXT, _STEP_WORDS, _STEP_CHAINS = 8 << 20, 1 << 15, 1 << 10
 _ORDERS = (2, 3, 4)
 _FEATURES = 1 << 18
 _STEPS = 15
@@ -68,8 +70,9 @@ def _emissions(text: Words, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Label scores of each distinct word, and each word's place among them."""
     _, chosen, at = np.unique(text.hash, return_index=True, return_inverse=True)
     total = np.zeros((len(chosen), weights.shape[1]), np.float32)
-    for code, first in _features(text, chosen):
-        total += np.add.reduceat(weights[code], first[:-1], axis=0)
+    for i in range(0, len(chosen), _STEP_WORDS):
+        for code, first in _features(text, chosen[i : i + _STEP_WORDS]):
+            total[i : i + _STEP_WORDS] += np.add.reduceat(weights[code], first[:-1], axis=0)
     return total, at
 
 
@@ -172,14 +175,18 @@ def label_texts(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
     if len(text.hash):
         total, at = _emissions(text, model.weights)
         chain, place = _chains(text.first, CHAIN_WORDS)
-        shape = (int(chain[-1]) + 1, min(CHAIN_WORDS, int(place.max()) + 1))
-        filled = np.zeros(shape, bool)
-        filled[chain, place] = True
-        scores = np.zeros((*shape, total.shape[1]), np.float32)
-        scores[chain, place] = total[at]
-        shares = forward_backward(scores, filled, model.transitions)[0][chain, place]
-        for k in range(shares.shape[1]):
-            share[:, k] = sums(shares[:, k].astype(np.float64), text.first)
+        owner = text.text_of
+        edges = np.searchsorted(chain, np.arange(0, chain[-1] + 1 + _STEP_CHAINS, _STEP_CHAINS))
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            spot = chain[a:b] - chain[a], place[a:b]
+            filled = np.zeros((int(spot[0][-1]) + 1, int(spot[1].max()) + 1), bool)
+            filled[spot] = True
+            scores = np.zeros((*filled.shape, total.shape[1]), np.float32)
+            scores[spot] = total[at[a:b]]
+            shares = forward_backward(scores, filled, model.transitions)[0][spot]
+            for k in range(shares.shape[1]):
+                part = np.bincount(owner[a:b] - owner[a], shares[:, k])
+                share[owner[a] : owner[a] + len(part), k] += part
         share /= np.maximum(np.diff(text.first), 1)[:, None]
     letters = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     best = share.argmax(axis=1)
@@ -191,7 +198,7 @@ def _predict(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = model.value
         for whole in batches:
-            for batch, texts in text_slices(whole, "text"):
+            for batch, texts in text_slices(whole, "text", _STEP_TEXT):
                 if fitted.labels:
                     names, share = label_texts(texts, fitted)
                 else:
