@@ -124,7 +124,8 @@ def gather(ids: np.ndarray, first: np.ndarray, order: np.ndarray) -> tuple[np.nd
     """Concatenate the ranges ``first[k]:first[k + 1]`` of ``ids`` for each k in ``order``."""
     size = np.diff(first)[order]
     out = np.concatenate(([0], np.cumsum(size))).astype(np.int64)
-    place = np.arange(out[-1]) - np.repeat(out[:-1] - first[:-1][order], size)
+    place = np.arange(out[-1])
+    place -= np.repeat(out[:-1] - first[:-1][order], size)
     return ids[place], out
 
 
