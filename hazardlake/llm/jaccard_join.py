@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     code = text.hash
     for k in range(1, size):
         follow = np.zeros(n, np.uint64)
-        follow[: n - k] = text.hash[k:]
+        follow[: max(n - k, 0)] = text.hash[k:]
         inside = np.arange(n) + k < text.first[1:][text.text_of]
         code = np.where(inside, join_hash(code, follow, k), code)
     whole = np.arange(n) + size <= text.first[1:][text.text_of]

@@ -9,12 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hazardlake.llm import license_scan
 from hazardlake.llm.bpe_codec import encode_decode
-from hazardlake.llm.jaccard_join import near_copies
+from hazardlake.llm.jaccard_join import near_copies, shingle_sets
 from hazardlake.llm.language_id import predict_language
 from hazardlake.llm.nearest_neighbours import nearest_vectors
 from hazardlake.llm.packing import pack_documents
@@ -91,6 +92,12 @@ def test_near_copies(docs, no_docs):
     assert least[76] == 75 and near_copies(no_docs).count() == 0
 
 
+def test_shingles_of_texts_shorter_than_one():
+    for text in ("one", "one two", "one two three", "one two three four"):
+        codes, first = shingle_sets(pa.array([text]), 5)
+        assert len(codes) == 1 and first.tolist() == [0, 1]
+
+
 def test_token_files_round_trip(spark, docs, no_docs):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = load_tokenizer(path)
