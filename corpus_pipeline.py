@@ -23,10 +23,14 @@ VOCABULARY = "byte_bpe_50k.json"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Name the language of documents that lack one; drop null texts and texts without a letter.
+
+    If no document names its language, none can be learned: all with a letter stay as they are.
+    """
     share_package(spark)
-    found = predict_language(docs, F.lit(True))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = predict_language(docs, F.lit(True)).where(F.col("text").rlike(r"\p{L}"))
+    named = F.coalesce("lang", F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")))
+    return found.select(*[named.alias(c) if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

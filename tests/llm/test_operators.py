@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hazardlake.llm import license_scan
 from hazardlake.llm.bpe_codec import encode_decode
 from hazardlake.llm.jaccard_join import near_copies, shingle_sets
@@ -203,6 +204,17 @@ def test_language_of_held_out_texts(spark, sf01):
     assert predict_language(docs.where("false"), F.lit(True)).count() == 0
 
 
+def test_documents_of_unnamed_language_stay(spark):
+    texts = [(1, "the sea is blue and the tree is green", "en"), (2, "das Meer ist blau und der Baum ist gruen", "de")]
+    texts += [(3, "the tree and the sea", None), (4, "12 !?", None), (5, None, "en")]
+    some = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    named = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, some, "").collect()}
+    assert named == {1: "en", 2: "de", 3: "en"}
+    none = some.withColumn("lang", F.lit(None).cast("string"))
+    named = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, none, "").collect()}
+    assert named == {1: None, 2: None, 3: None}
+
+
 def _made_up_vectors(spark):
     random_rows = np.random.default_rng(1)
     rows = random_rows.normal(size=(300, 8))
