@@ -1,19 +1,22 @@
 """Language-model scores of documents by prediction by partial matching.
 
-The model reads each word byte by byte. A trie of the bytes before (at most MAX_ORDER, back
-to the word's start) holds how often each next byte followed. A byte is coded in its
-longest known context; if it never followed there, an escape is coded (its share is
-estimated from the number of different next bytes) and the next shorter context is tried,
-without the bytes that the longer one has already ruled out.
-
-Counts come from all training documents. A trie entry is kept if it makes up at least
-MIN_SHARE of all coded bytes, so each order has at most 1 / MIN_SHARE entries, whatever the
-size of the corpus, and the trie can be sent to every task.
+A document is read byte by byte, from its first word to its end, with one separator between
+words. A byte is coded in its longest known context (at most MAX_ORDER bytes before it,
+across words); if it never followed there, an escape is coded (its share is estimated from
+the number of different next bytes) and the next shorter context is tried, without the bytes
+that the longer one has already ruled out.
+
+A byte with the MAX_ORDER bytes before it is a gram, and its probability depends on nothing
+else. Counts of all grams are kept in a written table, in buckets by the two bytes before the
+coded one: contexts of two and more bytes lie in one bucket whole. Shorter contexts have at
+most 65,536 entries in any corpus, and every bucket gets them all. Each chunk of documents
+asks the buckets for its own grams' probabilities.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,47 +24,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.llm.arrays import (
-    Words, as_text, bucket_edges, mix, pack, pack_sorted, sums, unpack, unpack_sorted, words,
+    WHITE, Words, as_text, bucket_edges, mix, pack, pack_sorted, sums, unpack, unpack_sorted, words,
 )
 from hazardlake.llm.chunks import CHUNK, chunk_number, deal
 from hazardlake.llm.tables import Workspace, shuffle_width
 
 MAX_ORDER = 5
-MIN_SHARE = 2.0**-23
-# Coded after each word and after each text; neither can be part of a word.
-WORD_END, TEXT_END = 0x20, 0x0A
+# Coded between words and after each text; neither can be part of a word.
+SEPARATOR, TEXT_END = 0x20, 0x0A
+# Bytes, and texts, whose grams are sorted at a time, which bounds memory.
+_STEP_BYTES, _TEXT_BITS = 1 << 22, 16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_U = np.uint64
 
 
-def _spelled(text: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased bytes of some words, each between two word ends; places; offsets."""
-    start, size = text.start[chosen], (text.end - text.start)[chosen] + 2
+def _spelled(text: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-cased bytes of all texts, each after MAX_ORDER text ends, and their offsets."""
+    after = np.concatenate(([0], np.cumsum(text.end - text.start + 1))).astype(np.int64)
+    begin = after[text.first[:-1]]
+    size = np.maximum(after[text.first[1:]] - begin, 1) + MAX_ORDER
     first = np.concatenate(([0], np.cumsum(size))).astype(np.int64)
-    place = np.arange(first[-1]) - np.repeat(first[:-1], size)
-    out = np.full(first[-1], WORD_END, np.uint8)
-    inner = (place > 0) & (place < np.repeat(size, size) - 1)
-    out[inner] = _LOWER[text.data[(np.repeat(start, size) + place - 1)[inner]]]
-    return out, place, first
-
-
-def _contexts(spelled: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
-    """The ``order`` bytes before each place, as one number that also tells the order."""
-    out = np.full(len(at), order, np.uint64) << np.uint64(48)
-    for back in range(1, order + 1):
-        out |= spelled[at - back].astype(np.uint64) << np.uint64(8 * (back - 1))
-    return out
-
+    out = np.full(first[-1], SEPARATOR, np.uint8)
+    inner = np.ones(len(out), bool)
+    inner[after[1:] - 1 + (first[:-1] + MAX_ORDER - begin)[text.text_of]] = False
+    for ends in (first[1:] - 1, *(first[:-1] + k for k in range(MAX_ORDER))):
+        out[ends] = TEXT_END
+        inner[ends] = False
+    out[inner] = _LOWER[text.data[~WHITE[text.data]]]
+    return out, first
 
-def _entry(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return (context << np.uint64(8)) | symbol.astype(np.uint64)
 
+def _grams(spelled: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct grams of some bytes at a time, sorted; where each begins; the text of each byte.
 
-def _train_flags(chunk: pa.Table) -> np.ndarray:
-    return chunk["carry0"].to_numpy().astype(bool)
-
-
-COUNTS = f"kind string, bucket int, {CHUNK} int, keys binary, counts binary, n_texts long, n_bytes long"
+    A gram holds the byte before the coded one first, then older ones, and the coded one last.
+    """
+    i = 0
+    while i < len(spelled):
+        a = int(np.searchsorted(first, i, "right")) - 1
+        j = min(i + _STEP_BYTES, int(first[min(a + (1 << _TEXT_BITS), len(first) - 1)]))
+        b = int(np.searchsorted(first, j))
+        size = np.diff(np.clip(first[a : b + 1], i, j))
+        at = np.arange(i, j)
+        coded = at - np.repeat(first[a:b], size) >= MAX_ORDER
+        at = at[coded]
+        gram = np.zeros(len(at), np.uint64)
+        for back in (*range(1, MAX_ORDER + 1), 0):
+            gram = (gram << _U(8)) | spelled[at - back]
+        gram = (gram << _U(_TEXT_BITS)) | np.repeat(np.arange(b - a, dtype=np.uint64), size)[coded]
+        gram.sort()
+        owner = (gram & _U((1 << _TEXT_BITS) - 1)).astype(np.int64) + a
+        gram >>= _U(_TEXT_BITS)
+        begin = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, np.int64)
+        if len(begin):
+            yield gram[begin], begin, owner
+        i = j
 
 
 def _total(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,38 +87,44 @@ def _total(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, np.bincount(at, weights, len(keys)).astype(np.uint64)
 
 
+def _gram_counts(spelled: np.ndarray, first: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct grams, and how often each occurs in the training texts."""
+    parts = [(gram, np.add.reduceat(train[owner].astype(np.int64), begin)) for gram, begin, owner in _grams(spelled, first)]
+    return _total(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
+
+
+def _by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order that brings the grams of each bucket together, still sorted, and the buckets' edges."""
+    bucket = (mix(np.arange(1 << 16, dtype=np.uint64)) % _U(buckets)).astype(np.int32)[grams >> _U(32)]
+    return np.argsort(bucket, kind="stable"), np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
+
+
+def _train_flags(chunk: pa.Table) -> np.ndarray:
+    return chunk["carry0"].to_numpy().astype(bool)
+
+
+COUNTS = f"kind string, bucket int, {CHUNK} int, keys binary, counts binary, n_texts long, pairs array<int>, pair_counts array<long>"
+
+
 def _count(buckets: int):
     def run(chunk: pa.Table) -> pa.Table:
         text, train = words(as_text(chunk["text"]), lower=True), _train_flags(chunk)
-        known, chosen, at = np.unique(text.hash, return_index=True, return_inverse=True)
+        known, at = np.unique(text.hash, return_inverse=True)
         counts = np.bincount(at, train[text.text_of], len(known)).astype(np.uint64)
-        spelled, place, first = _spelled(text, chosen)
-        weight = np.repeat(counts, np.diff(first))
-        keys, total = [], []
-        for order in range(MAX_ORDER + 1):
-            where = np.flatnonzero((place >= max(1, order)) & (weight > 0))
-            k, t = _total(_entry(_contexts(spelled, where, order), spelled[where]), weight[where])
-            keys.append(k)
-            total.append(t)
-        parts = {"words": (known, counts), "contexts": (np.concatenate(keys), np.concatenate(total))}
-        rows: dict[str, list] = {c.split()[0]: [] for c in COUNTS.split(", ")}
-        for kind, (key, count) in parts.items():
-            if kind == "contexts":  # dealt evenly: neighbouring numbers are far from equally frequent
-                spread = mix(key)
-                order = np.argsort(spread)
-                key, count, edges = key[order], count[order], bucket_edges(spread[order], buckets)
-            else:
-                edges = bucket_edges(key, buckets)
+        grams, seen = _gram_counts(*_spelled(text), train)
+        pairs = np.bincount((((grams >> _U(40)) << _U(8)) | (grams & _U(255))).astype(np.int64), seen, 1 << 16).astype(np.int64)
+        order, gram_edges = _by_bucket(grams, buckets)
+        parts = {"words": (known, counts, bucket_edges(known, buckets)), "grams": (grams[order], seen[order], gram_edges)}
+        rows: list[tuple] = []
+        for kind, (key, count, edges) in parts.items():
             for b in np.flatnonzero(np.diff(edges)).tolist():
                 part = slice(edges[b], edges[b + 1])
-                packed = pack_sorted(key[part]) if kind == "words" else pack(key[part])
-                for name, value in zip(rows, (kind, b, chunk_number(chunk), packed, pack(count[part]), 0, 0), strict=True):
-                    rows[name].append(value)
-        coded = int(weight[place > 0].sum())
-        for name, value in zip(rows, ("texts", 0, chunk_number(chunk), None, None, int(train.sum()), coded), strict=True):
-            rows[name].append(value)
-        kinds = {"kind": pa.string(), "bucket": pa.int32(), CHUNK: pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
-        return pa.table({n: pa.array(v, kinds.get(n, pa.int64())) for n, v in rows.items()})
+                rows.append((kind, b, chunk_number(chunk), pack_sorted(key[part]), pack(count[part]), 0, None, None))
+        met = np.flatnonzero(pairs)
+        rows.append(("texts", 0, chunk_number(chunk), None, None, int(train.sum()), met, pairs[met]))
+        kinds = [pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+        names = ["kind", "bucket", CHUNK, "keys", "counts", "n_texts", "pairs", "pair_counts"]
+        return pa.table([pa.array(v, k) for v, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     return run
 
@@ -115,86 +139,96 @@ def _add_words(bucket: pa.Table) -> pa.Table:
     replies = [pack(total[at[a:b]]) for a, b in zip(first[:-1], first[1:], strict=True)]
     none = [0] * (len(replies) - 1)
     return pa.table({
-        CHUNK: bucket[CHUNK], "bucket": bucket["bucket"], "counts": pa.array(replies, pa.binary()),
+        CHUNK: bucket[CHUNK], "bucket": bucket["bucket"], "reply": pa.array(replies, pa.binary()),
         "n_tokens": pa.array([int(total.sum()), *none], pa.int64()), "n_words": pa.array([int((total > 0).sum()), *none], pa.int64()),
     })
 
 
-def _add_contexts(least: int):
+def _shorter(entries: np.ndarray) -> np.ndarray:
+    """The same next bytes after contexts without their oldest byte."""
+    return ((entries >> _U(16)) << _U(8)) | (entries & _U(255))
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
+
+
+def gram_log10(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Log probability of the last byte of each gram after the others.
+
+    ``grams`` are sorted and hold all that were counted with the same two bytes before the
+    coded one; ``pairs`` counts each byte (column) after each one before it (row).
+    """
+    if not pairs.any():
+        return np.full(len(grams), -math.log10(256))
+    # Entries of each order from the highest: a context and a next byte, with their count.
+    levels = [(grams[counts > 0], counts[counts > 0])]
+    for _ in range(MAX_ORDER - 2):
+        levels.append(_total(_shorter(levels[-1][0]), levels[-1][1]))
+    for table in (pairs.ravel(), pairs.sum(axis=0)):
+        met = np.flatnonzero(table)
+        levels.append((met.astype(np.uint64), table[met]))
+    out, left = np.zeros(len(grams)), np.arange(len(grams))
+    # Different bytes that the last context has ruled out, and their count one order lower.
+    ruled_kinds, ruled_total = np.zeros(len(grams)), np.zeros(len(grams))
+    for k, (entries, count) in enumerate(levels):
+        if not len(entries):
+            continue
+        nodes, begin = np.unique(entries >> _U(8), return_index=True)
+        kinds, total = np.diff(np.append(begin, len(entries))), np.add.reduceat(count, begin).astype(np.float64)
+        context = grams[left] >> _U(8 * (k + 1))
+        node, known = _find(nodes, context)
+        use, node, context = left[known], node[known], context[known]
+        entry, hit = _find(entries, (context << _U(8)) | (grams[use] & _U(255)))
+        rest = kinds[node] - ruled_kinds[use]
+        share = np.where(hit, count[entry] - 0.5, rest / 2)
+        coded = hit | (rest > 0)
+        out[use[coded]] += np.log10(share[coded] / (total[node] - ruled_total[use])[coded])
+        ruled_kinds[use] = kinds[node]
+        if k < MAX_ORDER:
+            below, _ = _find(levels[k + 1][0], _shorter(entries))
+            ruled_total[use] = np.add.reduceat(levels[k + 1][1][below], begin)[node]
+        done = np.zeros(len(grams), bool)
+        done[use[hit]] = True
+        left = left[~done[left]]
+    out[left] -= np.log10(256 - ruled_kinds[left])
+    return out
+
+
+def _add_grams(pairs):
     def run(bucket: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpack(x) for x in bucket["keys"].to_pylist()])
-        keys, total = _total(keys, np.concatenate([unpack(x) for x in bucket["counts"].to_pylist()]))
-        kept = total >= least
-        return pa.table({"keys": pa.array([pack(keys[kept])], pa.binary()), "counts": pa.array([pack(total[kept])], pa.binary())})
+        """Log probabilities of each chunk's grams, in their order."""
+        parts = [unpack_sorted(x) for x in bucket["keys"].to_pylist()]
+        grams, counts = _total(np.concatenate(parts), np.concatenate([unpack(x) for x in bucket["counts"].to_pylist()]))
+        found = gram_log10(grams, counts, pairs.value).view(np.uint64)
+        replies = [pack(found[np.searchsorted(grams, p)]) for p in parts]
+        return pa.table({CHUNK: bucket[CHUNK], "bucket": bucket["bucket"], "reply": pa.array(replies, pa.binary())})
 
     return run
 
 
-class Trie:
-    """Next-byte counts by context, with what a longer context excludes from a shorter one."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.counts = keys[order], counts[order].astype(np.float64)
-        self.nodes, begin = np.unique(self.keys >> np.uint64(8), return_index=True)
-        n = len(self.nodes)
-        self.kinds = np.append(np.diff(np.append(begin, len(self.keys))), 0).astype(np.float64)
-        self.total = np.append(np.add.reduceat(self.counts, begin) if n else [], 0.0)
-        # An entry's count one order lower; the oldest byte is the highest one.
-        level = (self.keys >> np.uint64(56)).astype(np.int64)
-        shift = np.maximum(level, 1).astype(np.uint64) * np.uint64(8)
-        shorter = (self.keys & ((np.uint64(1) << shift) - np.uint64(1))) | (np.maximum(level - 1, 0).astype(np.uint64) << np.uint64(56))
-        below = np.where(level > 0, self.counts[self._find(self.keys, shorter)], 0.0)
-        self.excluded = np.append(np.add.reduceat(below, begin) if n else [], 0.0)
-
-    @staticmethod
-    def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-
-    def log10(self, spelled: np.ndarray, place: np.ndarray, at: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """Log probability of ``symbol`` at each place ``at`` of spelled words."""
-        out = np.zeros(len(at))
-        left = np.arange(len(at)) if len(self.keys) else np.zeros(0, np.int64)
-        none = len(self.nodes)
-        longer = np.full(len(at), none)
-        for order in range(MAX_ORDER, -1, -1):
-            use = left[place[at[left]] >= order]
-            context = _contexts(spelled, at[use], order)
-            node = self._find(self.nodes, context)
-            use, context, node = (x[self.nodes[node] == context] for x in (use, context, node))
-            before = longer[use]
-            kinds = self.kinds[node] - self.kinds[before]
-            total = self.total[node] - self.excluded[before]
-            key = _entry(context, symbol[use])
-            entry = self._find(self.keys, key)
-            hit = self.keys[entry] == key
-            share = np.where(hit, self.counts[entry] - 0.5, kinds / 2)
-            coded = hit | (kinds > 0)
-            out[use[coded]] += np.log10(share[coded] / total[coded])
-            longer[use] = node
-            done = np.zeros(len(at), bool)
-            done[use[hit]] = True
-            left = left[~done[left]]
-        if not len(self.keys):
-            return np.full(len(at), -math.log10(256))
-        out[left] -= np.log10(np.maximum(256 - self.kinds[longer[left]], 1))
-        return out
-
-
-def _score(buckets: int, model):
+def _score(buckets: int, n_tokens: int, n_words: int, n_texts: int):
     def run(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        trie, n_tokens, n_words, n_texts = model.value
         text, train = words(as_text(chunk["text"]), lower=True), _train_flags(chunk)
-        known, chosen, at = np.unique(text.hash, return_index=True, return_inverse=True)
-        edges = bucket_edges(known, buckets)
-        counts = np.zeros(len(known))
-        for bucket, packed in zip(replies["bucket"].to_pylist(), replies["counts"].to_pylist(), strict=True):
-            counts[edges[bucket] : edges[bucket + 1]] = unpack(packed)
-        spelled, place, first = _spelled(text, chosen)
-        coded = np.flatnonzero(place > 0)
-        by_byte = np.zeros(len(spelled))
-        by_byte[coded] = trie.log10(spelled, place, coded, spelled[coded])
-        end = trie.log10(np.array([WORD_END, TEXT_END], np.uint8), np.array([0, 1]), np.array([1]), np.array([TEXT_END]))[0]
+        spelled, first = _spelled(text)
+        known, at = np.unique(text.hash, return_inverse=True)
+        grams, _ = _gram_counts(spelled, first, train)
+        order, gram_edges = _by_bucket(grams, buckets)
+        edges = {"words": bucket_edges(known, buckets), "grams": gram_edges}
+        counts, by_gram = np.zeros(len(known)), np.zeros(len(grams))
+        for kind, bucket, reply in zip(*(replies[c].to_pylist() for c in ("kind", "bucket", "reply")), strict=True):
+            part = slice(edges[kind][bucket], edges[kind][bucket + 1])
+            if kind == "words":
+                counts[part] = unpack(reply)
+            else:
+                by_gram[order[part]] = unpack(reply).view(np.float64)
+        score = np.zeros(len(train))
+        for gram, begin, owner in _grams(spelled, first):
+            each = np.repeat(by_gram[np.searchsorted(grams, gram)], np.diff(np.append(begin, len(owner))))
+            low = owner.min()
+            part = np.bincount(owner - low, each)
+            score[low : low + len(part)] += part
         tokens = np.diff(text.first) + 1
         base = sums(np.log10(counts + 1)[at], text.first) + math.log10(n_texts + 1)
         out = {
@@ -202,7 +236,7 @@ def _score(buckets: int, model):
             "n_known": pa.array(sums((counts > 0)[at], text.first) + (n_texts > 0)),
             "train_tokens": pa.array(np.full(len(tokens), n_tokens)),
             "base_score": pa.array(base - tokens * math.log10(n_tokens + n_words + 1)),
-            "score": pa.array(sums(sums(by_byte, first)[at], text.first) + end),
+            "score": pa.array(score),
         }
         return pa.table(out)
 
@@ -223,25 +257,24 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, base_score (log10 probability under add-one counts of whole words) and
     score (log10 probability under the byte model).
     """
-    space = Workspace(docs.sparkSession, "ppm_scoring")
-    buckets = max(1, shuffle_width(docs.sparkSession) // 2)
+    spark = docs.sparkSession
+    space = Workspace(spark, "ppm_scoring")
+    buckets = max(1, shuffle_width(spark) // 2)
     flagged = docs.select("doc_id", "text", (~F.coalesce(held_out, F.lit(False))).alias("train"))
     chunks = deal(flagged, ["train"]).groupBy(CHUNK)
     counts = space.save(chunks.applyInArrow(_count(buckets), COUNTS), "counts")
-    n_texts, n_bytes = counts.agg(F.sum("n_texts"), F.sum("n_bytes")).first()
-    n_texts, n_bytes = n_texts or 0, (n_bytes or 0) + (n_texts or 0)
-    least = max(1, math.ceil(n_bytes * MIN_SHARE))
-    replies = counts.where("kind = 'words'").groupBy("bucket").applyInArrow(
-        _add_words, f"{CHUNK} int, bucket int, counts binary, n_tokens long, n_words long"
+    n_texts = counts.agg(F.sum("n_texts")).first()[0] or 0
+    pair = counts.where("kind = 'texts'").select(F.explode(F.arrays_zip("pairs", "pair_counts")).alias("p"))
+    pairs = np.zeros(1 << 16, np.uint64)
+    for place, seen in pair.groupBy("p.pairs").agg(F.sum("p.pair_counts")).collect():  # at most 65,536 rows
+        pairs[place] = seen
+    asked = {kind: counts.where(F.col("kind") == kind).select("bucket", CHUNK, "keys", "counts").groupBy("bucket") for kind in ("words", "grams")}
+    reply = f"{CHUNK} int, bucket int, reply binary"
+    by_word = space.save(asked["words"].applyInArrow(_add_words, f"{reply}, n_tokens long, n_words long"), "word_counts")
+    n_tokens, n_words = by_word.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+    by_gram = asked["grams"].applyInArrow(_add_grams(spark.sparkContext.broadcast(pairs.reshape(256, 256))), reply)
+    replies = by_word.select(F.lit("words").alias("kind"), CHUNK, "bucket", "reply").union(
+        by_gram.select(F.lit("grams").alias("kind"), CHUNK, "bucket", "reply")
     )
-    replies = space.save(replies, "word_counts")
-    n_tokens, n_words = replies.agg(F.sum("n_tokens"), F.sum("n_words")).first()
-    contexts = counts.where("kind = 'contexts'").groupBy("bucket").applyInArrow(_add_contexts(least), "keys binary, counts binary")
-    parts = contexts.collect()  # at most 1 / MIN_SHARE entries for each order
-    # Text ends follow a word end, or nothing.
-    ends = _entry(np.array([0, (1 << 48) | WORD_END], np.uint64), np.array([TEXT_END] * 2)) if n_texts else np.zeros(0, np.uint64)
-    keys = np.concatenate([ends, *(unpack(bytes(p["keys"])) for p in parts)])
-    total = np.concatenate([np.full(len(ends), n_texts, np.uint64), *(unpack(bytes(p["counts"])) for p in parts)])
-    model = (Trie(keys, total), (n_tokens or 0) + n_texts, (n_words or 0) + (n_texts > 0), n_texts)
-    model = docs.sparkSession.sparkContext.broadcast(model)
-    return chunks.cogroup(replies.select(CHUNK, "bucket", "counts").groupBy(CHUNK)).applyInArrow(_score(buckets, model), SCORES)
+    score = _score(buckets, (n_tokens or 0) + n_texts, (n_words or 0) + (n_texts > 0), n_texts)
+    return chunks.cogroup(replies.groupBy(CHUNK)).applyInArrow(score, SCORES)

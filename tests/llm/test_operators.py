@@ -161,6 +161,48 @@ def test_pair_index_codec_on_odd_characters(spark):
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def _partial_matching(train: list[tuple[list[str], int]], texts: list[list[str]]) -> list[float]:
+    """Log10 probabilities by the plain rule, byte by byte; training texts count several times."""
+    spell = lambda words: b"\n" * 5 + " ".join(words).encode() + b"\n"
+    after: dict[bytes, Counter] = {}
+    for words, times in train:
+        line = spell(words)
+        for i in range(5, len(line)):
+            for order in range(6):
+                after.setdefault(line[i - order : i], Counter())[line[i]] += times
+    out = []
+    for line in map(spell, texts):
+        total = 0.0
+        for i in range(5, len(line)):
+            ruled: set[int] = set()
+            for order in range(5, -1, -1):
+                seen = after.get(line[i - order : i], {})
+                rest = {b: n for b, n in seen.items() if b not in ruled}
+                if line[i] in rest:
+                    total += math.log10((rest[line[i]] - 0.5) / sum(rest.values()))
+                    break
+                if rest:
+                    total += math.log10(len(rest) / 2 / sum(rest.values()))
+                ruled |= set(seen)
+            else:
+                total -= math.log10(256 - len(ruled))
+        out.append(total)
+    return out
+
+
+def test_document_scores_read_across_words(spark, docs):
+    texts = {i: _split((t or "").translate(LOWER)) for i, t in _made_up_texts()}
+    train = [(words, 1) for i, words in texts.items() if i % 5]
+    expected = dict(zip(texts, _partial_matching(train, list(texts.values())), strict=True))
+    got = {r["doc_id"]: r["score"] for r in score_documents(docs, F.col("doc_id") % 5 == 0).collect()}
+    assert got == pytest.approx(expected)
+    lines = [(i, "the sea is blue and the tree is green") for i in range(1, 9)]
+    lines += [(-1, "the sea is blue"), (-2, "blue is sea the")]
+    got = score_documents(spark.createDataFrame(lines, "doc_id long, text string"), F.col("doc_id") < 0).collect()
+    score = {r["doc_id"]: r["score"] for r in got}
+    assert score[-1] > score[-2] + 1
+
+
 def test_document_scores(docs, no_docs):
     held_out = F.col("doc_id") % 5 == 0
     texts = {i: _split((t or "").translate(LOWER)) for i, t in _made_up_texts()}
