@@ -203,6 +203,16 @@ def test_document_scores_read_across_words(spark, docs):
     assert score[-1] > score[-2] + 1
 
 
+def test_document_scores_keep_rare_contexts_of_large_inputs(spark):
+    common = "the sea is blue and the tree is green " * 800
+    large = spark.range(1, 301).select(F.col("id").alias("doc_id"), F.lit(common).alias("text"))  # 9 MB
+    few = spark.createDataFrame([(0, "zyxwvu"), (-1, "zyxwvu"), (-2, "uvwxyz")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_documents(large.union(few), F.col("doc_id") < 0).where("doc_id < 0").collect()}
+    once, never = _partial_matching([(common.split(), 300), (["zyxwvu"], 1)], [["zyxwvu"], ["uvwxyz"]])
+    assert score[-1] > score[-2] + 3
+    assert score == pytest.approx({-1: once, -2: never})
+
+
 def test_document_scores(docs, no_docs):
     held_out = F.col("doc_id") % 5 == 0
     texts = {i: _split((t or "").translate(LOWER)) for i, t in _made_up_texts()}
