@@ -17,8 +17,10 @@ from hazardlake.llm.license_scan import scan_licenses
 from hazardlake.llm.nearest_neighbours import nearest_vectors
 from hazardlake.llm.packing import pack_documents
 from hazardlake.llm.ppm_scoring import score_documents
+from hazardlake.llm.quality_classifier import score_quality
 from hazardlake.llm.repeated_passages import remove_repeated_passages
 from hazardlake.llm.tables import Workspace, share_package
+from hazardlake.llm.token_alignment import align_tokens
 from hazardlake.llm.token_files import token_index, write_token_files
 from hazardlake.llm.tokenizing import tokenizer_file
 from hazardlake.llm.vector_dedup import link_near_vectors
@@ -26,6 +28,9 @@ from hazardlake.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+# A document counts as good from this probability on.
+GOOD_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +102,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents connected by sharing 90% of their three-word shingles."""
     return near_copies(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentencepiece model line up in each document."""
+    docs = _table(spark, data_dir, "documents")
+    out = align_tokens(
+        docs, tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_VOCABULARY), digest=lambda g: F.sha2(g.cast("binary"), 256)
+    )
+    return out.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from four fifths of the labelled ones."""
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    out = score_quality(_table(spark, data_dir, "documents"), labels, ~held_out)
+    return out.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
