@@ -30,7 +30,7 @@ from hazardlake.llm.token_files import text_slices
 from hazardlake.llm.tokenizing import byte_letters, encode_texts, gather, load_tokenizer
 
 # Text aligned at a time, which bounds memory.
-_STEP_TEXT = 8 << 20
+_STEP_TEXT = 6 << 20
 _SPACE = 0x20
 
 
@@ -121,6 +121,32 @@ def encode_spaced(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     return ids, first
 
 
+@lru_cache(maxsize=2)
+def _crosses_words(path: str) -> bool:
+    """Whether some token of the model holds a space after another character."""
+    model = load_pieces(path)
+    return any("▁" in model.id_to_piece(i).lstrip("▁") for i in range(model.get_piece_size()))
+
+
+def encode_pieces(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sentencepiece ids of each text, flat, with offsets.
+
+    Where no token of the model reaches across words, a text is the row of its words, each of
+    which is encoded once. Texts with spaces at either end or next to each other are encoded whole.
+    """
+    model = load_pieces(path)
+    whole = pc.match_substring_regex(texts, "" if _crosses_words(path) else "^ |  | $|^$")
+    lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    coded = lists.flatten().dictionary_encode()
+    ids, first = _flat(model.encode(pa.concat_arrays([coded.dictionary, texts.filter(whole)]).to_pylist(), num_threads=1))
+    order = coded.indices.to_numpy().astype(np.int64)
+    edges = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    # An emptied text has one word, the empty one, in whose place its own ids go.
+    order[edges[:-1][whole.to_numpy(zero_copy_only=False)]] = np.arange(len(coded.dictionary), len(first) - 1)
+    ids, first = gather(ids, first, order)
+    return ids, first[edges]
+
+
 def _spells(ids: np.ndarray, first: np.ndarray, vocabulary: Vocabulary, texts: pa.Array) -> np.ndarray:
     """Which texts their tokens spell byte for byte."""
     data, cuts = gather(vocabulary.data, vocabulary.first, ids)
@@ -208,7 +234,7 @@ def align_slice(texts: pa.Array, left_path: str, right_path: str) -> dict[str, p
     n = len(texts)
     spaced = pc.binary_join_element_wise("", texts, " ")
     left_ids, left_first = encode_spaced(texts, left_path)
-    right_ids, right_first = _flat(load_pieces(right_path).encode(texts.to_pylist(), num_threads=1))
+    right_ids, right_first = encode_pieces(texts, right_path)
     usable = np.diff(text_bytes(texts)[1]) > 0
     usable &= _spells(left_ids, left_first, left, spaced) & _spells(right_ids, right_first, right, spaced)
     chosen = np.flatnonzero(usable)
