@@ -187,9 +187,10 @@ def align_windows(ids: np.ndarray, first: np.ndarray, left: Vocabulary, right: V
     left_ids, right_ids = ids[is_left], ids[~is_left] - split
     left_ends, right_ends = np.cumsum(left.lengths[left_ids]), np.cumsum(right.lengths[right_ids])
     window_ends = left_ends[np.cumsum(is_left)[first[1:] - 1] - 1] if len(first) > 1 else np.zeros(0, np.int64)
-    ends = np.union1d(left_ends, right_ends)
+    ends = np.sort(np.concatenate((left_ends, right_ends)), kind="stable")
+    both = np.append(ends[1:] == ends[:-1], False)
+    shared, ends = ends[both], ends[~both]
     links = left_ids[np.searchsorted(left_ends, ends)] << 32 | right_ids[np.searchsorted(right_ends, ends)]
-    shared = np.intersect1d(left_ends, right_ends, assume_unique=True)
     parts = [_listed(left_ids, np.searchsorted(left_ends, shared, "right")), _listed(right_ids, np.searchsorted(right_ends, shared, "right"))]
     group_first = np.concatenate(([0], np.searchsorted(shared, window_ends, "right")))
     groups = pc.binary_join_element_wise(*parts, "|")
