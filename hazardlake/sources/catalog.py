@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.sources.tables import DEFAULT_FORMAT
+from hazardlake.sources.tables import DEFAULT_FORMAT, FILE_FORMATS
 
 DATABASE = "disaster"
 
@@ -66,11 +66,13 @@ def register_table(
     return qualified
 
 
-def refresh(spark: SparkSession, database: str = DATABASE, tables: dict[str, list[str]] = GOLD_TABLES) -> None:
+def refresh(
+    spark: SparkSession, database: str = DATABASE, tables: dict[str, list[str]] = GOLD_TABLES, fmt: str = DEFAULT_FORMAT
+) -> None:
     """Make rows appended under registered tables visible, including new partitions."""
     for name, partition_by in tables.items():
         qualified = f"{_quote(database)}.{_quote(name)}"
-        if partition_by:
+        if partition_by and fmt in FILE_FORMATS:
             spark.catalog.recoverPartitions(qualified)
         spark.catalog.refreshTable(qualified)
 
@@ -93,7 +95,7 @@ def serve_gold(
     create_database(spark, database)
     for name in GOLD_TABLES:
         register_table(spark, name, paths[name], database, fmt)
-    refresh(spark, database)
+    refresh(spark, database, fmt=fmt)
     create_views(spark, database)
     return spark.table(f"{_quote(database)}.bi_fact_disaster")
 

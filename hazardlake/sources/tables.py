@@ -10,9 +10,13 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
+# Formats that are plain files: their readers take a schema, and their folders are listed for
+# partitions. A table format such as Delta keeps both itself and refuses to be told.
+FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
 
 
 def table_file(data_dir: str, name: str) -> str:
@@ -56,6 +60,18 @@ def write_table(
     return path
 
 
+def lacking(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key ``stored`` does not hold; ``rows`` may be a stream, and keys are never NULL."""
+    return rows.join(stored.select(*keys), keys, "left_anti").select(*rows.columns)
+
+
+def mark_rows(rows: DataFrame, chosen: DataFrame, keys: list[str], column: str, inside: object, outside: object) -> DataFrame:
+    """Add ``column``: ``inside`` for rows whose key is among the unique keys of ``chosen``, else ``outside``."""
+    marks = chosen.select(*keys, F.lit(True).alias("_chosen"))
+    value = F.when(F.col("_chosen"), F.lit(inside)).otherwise(F.lit(outside)).alias(column)
+    return rows.join(marks, keys, "left").select(*rows.columns, value)
+
+
 def write_tables(
     tables: dict[str, tuple[DataFrame, list[str] | None]],
     paths: dict[str, str],
@@ -89,7 +105,9 @@ def stream_table(
     ``path`` may be a pattern (see ``table_pattern``). A folder written by a streaming
     file sink is read through the sink's commit log, so only committed files are seen.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt)
+    if fmt in FILE_FORMATS:
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

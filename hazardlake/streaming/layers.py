@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hazardlake.config import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_SCHEMA, WATERMARK_DELAY
+from hazardlake.config import BRONZE_COLUMNS, BRONZE_SCHEMA, DEDUP_KEYS, SILVER_SCHEMA, WATERMARK_DELAY
 from hazardlake.operators.ingest import MESSAGE_KEY, decode_envelope, flatten_payload
 from hazardlake.operators.layers import refine_stream
 from hazardlake.operators.star import dim_region, dim_station, fact_rows
-from hazardlake.sources.tables import DEFAULT_FORMAT, stream_table
+from hazardlake.sources.compaction import append_rows
+from hazardlake.sources.tables import DEFAULT_FORMAT, lacking, stream_table, write_table
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -38,8 +39,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: dict, fmt: str,
-          partition_by: list[str] | None = None) -> StreamingQuery:
+def _sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: dict, fmt: str) -> StreamingQuery:
     """Append a stream to a table folder. Spark allows one active query per name in a
     session, so queries are named only when the caller asks for it."""
     writer = (
@@ -50,8 +50,6 @@ def _sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger:
     )
     if name:
         writer = writer.queryName(name)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     return writer.start(path)
 
 
@@ -92,14 +90,19 @@ def start_silver(
     max_files_per_trigger: int | None = None,
     name: str | None = None,
     clock: Column | None = None,
+    stored: DataFrame | None = None,
 ) -> StreamingQuery:
     """Validate, watermark, deduplicate and enrich the bronze stream into silver.
 
     ``clock`` is what the future check compares with: the broker time by default, or
-    for example ``F.current_timestamp()`` for processing time.
+    for example ``F.current_timestamp()`` for processing time. ``stored`` holds readings that
+    a batch load has put into silver, which the stream leaves out.
     """
     bronze = stream_table(spark, bronze_path, BRONZE_SCHEMA, fmt, max_files_per_trigger)
-    return _sink(refine_stream(bronze, clock=clock, delay=delay), silver_path, checkpoint, name, trigger, fmt)
+    silver = refine_stream(bronze, clock=clock, delay=delay)
+    if stored is not None:
+        silver = lacking(silver, stored, DEDUP_KEYS)
+    return _sink(silver, silver_path, checkpoint, name, trigger, fmt)
 
 
 DIMENSIONS = {
@@ -161,6 +164,52 @@ def start_dimension(
     return (writer.queryName(query_name) if query_name else writer).start()
 
 
+def start_fact(
+    silver: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    fmt: str = DEFAULT_FORMAT,
+    partition_by: list[str] | None = None,
+    query_name: str | None = None,
+    table: str | None = None,
+) -> StreamingQuery:
+    """Append one fact row per row of a silver stream, as few files per date and micro-batch.
+
+    With ``table``, rows are appended through that catalog table instead of the folder at
+    ``path``, as they must be once its dates have been compacted.
+
+    The table is a plain folder, which batch jobs may append to and dashboards may list. A
+    query that stopped during a micro-batch gets that batch again, first of all, when it is
+    restarted; so the first batch of a run leaves out the rows that its dates already hold.
+    """
+    first = [True]
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        rows = fact_rows(batch)
+        if first:
+            rows = _not_yet_stored(rows, path, fmt, table)
+        if table:
+            append_rows(rows, table)
+        else:
+            write_table(rows, path, fmt, "append", partition_by)
+        first.clear()
+
+    writer = silver.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(append)
+    return (writer.queryName(query_name) if query_name else writer).start()
+
+
+def _not_yet_stored(facts: DataFrame, path: str, fmt: str, table: str | None) -> DataFrame:
+    """Fact rows whose key is not stored yet; only their dates are read."""
+    spark = facts.sparkSession
+    try:
+        stored = spark.table(table) if table else spark.read.format(fmt).load(path)
+    except AnalysisException:  # nothing written yet
+        return facts
+    dates = [r["date"] for r in facts.select("date").distinct().collect()]
+    return lacking(facts, stored.where(F.col("date").isin(dates)), DEDUP_KEYS)
+
+
 def start_gold(
     spark: SparkSession,
     silver_path: str,
@@ -171,17 +220,19 @@ def start_gold(
     partition_fact: bool = True,
     name_prefix: str | None = None,
     max_files_per_trigger: int | None = None,
+    fact_table: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the three gold queries on the silver stream; each has its own checkpoint.
 
     The fact query appends one row per silver row. The dimension queries insert each key
     value, NULL included, the first time it appears and never again. With
-    ``name_prefix`` the queries are named ``<prefix><table>``.
+    ``name_prefix`` the queries are named ``<prefix><table>``. ``fact_table`` names the
+    catalog table that facts go through, if it is compacted.
     """
     silver = stream_table(spark, silver_path, SILVER_SCHEMA, fmt, max_files_per_trigger)
     parts = ["date"] if partition_fact else None
     fact = "fact_disaster"
-    queries = [_sink(fact_rows(silver), paths[fact], checkpoints[fact], _named(name_prefix, fact), trigger, fmt, parts)]
+    queries = [start_fact(silver, paths[fact], checkpoints[fact], trigger, fmt, parts, _named(name_prefix, fact), fact_table)]
     for name in DIMENSIONS:
         queries.append(
             start_dimension(silver, name, paths[name], checkpoints[name], trigger, fmt, _named(name_prefix, name))
