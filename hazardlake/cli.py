@@ -18,10 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.plans import bronze_reports, capture, fleet, gold, resume, silver_reports, streams
+from hazardlake.plans import bronze_reports, capture, fleet, gold, handover, resume, silver_reports, streams
 from hazardlake.runtime import tune_for_input
 
-_PLAN_MODULES = (silver_reports, bronze_reports, capture, gold, fleet, streams, resume)
+_PLAN_MODULES = (silver_reports, bronze_reports, capture, gold, fleet, streams, resume, handover)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

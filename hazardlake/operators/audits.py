@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.config import ALERT_TOPIC, DEDUP_KEYS, FUTURE_TOLERANCE_MINUTES, PAYLOAD_FIELDS
+from hazardlake.config import ALERT_TOPIC, CRITICAL_THRESHOLD, DEDUP_KEYS, FUTURE_TOLERANCE_MINUTES, PAYLOAD_FIELDS
 from hazardlake.functions.parsing import decode_utf8, lenient_int, parse_event_time, parse_payload
-from hazardlake.functions.severity import in_range_flag
+from hazardlake.functions.lookups import response_time_mins
+from hazardlake.functions.severity import in_range_flag, threat_band
 from hazardlake.functions.timeutil import MICROS_PER_SECOND, seconds_between, utc_date
 from hazardlake.operators.ingest import MESSAGE_KEY, flatten_payload, select_topic
 from hazardlake.operators.quality import annotate, filter_rejected, is_clean, time_valid
@@ -295,3 +296,32 @@ def quarantine_replay(bronze: DataFrame, proposed_tolerance_minutes: int = 15) -
         "kafka_timestamp",
         seconds_between(F.col("event_ts"), F.col("kafka_timestamp")).alias("ahead_seconds"),
     )
+
+
+def missed_critical_alerts(bronze: DataFrame) -> DataFrame:
+    """Rejected readings that still report an emergency, once per message.
+
+    Either the threat is valid and critical, or it is not valid but the alert level, which
+    sensors set before a fault hits the threat, is one of the two highest. Readings that
+    also arrived in a valid row are left out.
+    """
+    judged = annotate(bronze)
+    by_threat = (F.col("threat_valid") == 1) & (F.col("threat_index_int") >= CRITICAL_THRESHOLD)
+    by_level = (F.col("threat_valid") == 0) & F.col("alert_level").isin(4, 5)
+    level_band = F.when(F.col("alert_level") == 4, "SEVERE").otherwise("CATASTROPHIC")
+    missed = filter_rejected(judged).where(by_threat | by_level).dropDuplicates(["kafka_timestamp", "raw_json"])
+    valid = judged.where(is_clean()).select(*DEDUP_KEYS).distinct()
+    return missed.join(valid, DEDUP_KEYS, "left_anti").select(
+        "kafka_timestamp",
+        "raw_json",
+        "sensor_id",
+        "event_ts",
+        "station_id",
+        "region",
+        "disaster_type",
+        F.when(F.col("threat_valid") == 1, threat_band(F.col("threat_index_int"))).otherwise(level_band).alias("threat_band"),
+        response_time_mins(F.col("station_id")).alias("response_time_mins"),
+        "dq_flag",
+        "threat_valid",
+        "time_valid",
+    )

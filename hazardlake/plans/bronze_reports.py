@@ -76,6 +76,12 @@ def quarantine_replay(spark: SparkSession, data_dir: str, proposed_tolerance_min
     return audits.quarantine_replay(_bronze(spark, data_dir), proposed_tolerance_minutes)
 
 
+def missed_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emergencies that validation hides: rejected readings whose threat or alert level still
+    reports a severe or catastrophic event."""
+    return audits.missed_critical_alerts(_bronze(spark, data_dir))
+
+
 def reject_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the rejected, annotated bronze rows to a quarantine table and read it back."""
     out = out or table_path(new_run_folder(spark, "reject_quarantine"), "quarantine")

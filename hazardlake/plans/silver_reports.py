@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.operators import reports
+from hazardlake.operators import incidents, reports
 from hazardlake.operators.star import fact_rows
 from hazardlake.runtime import new_run_folder, table_path
 from hazardlake.sources.tables import read_path, read_table, write_table
@@ -153,3 +153,27 @@ def region_type_drilldown(spark: SparkSession, data_dir: str, selection=None) ->
     """Events and mean threat per (region type, threat band), optionally under a user
     predicate on fact columns: the tooltip's data."""
     return reports.region_type_drilldown(fact_rows(_silver(spark, data_dir)), selection)
+
+
+def disaster_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical readings grouped into incidents per region and disaster type, so that
+    responders follow one incident instead of every alert."""
+    return incidents.disaster_incidents(_silver(spark, data_dir))
+
+
+def critical_surge_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a region has more critical readings than in any hour of the week before,
+    as a warning of unusual activity."""
+    return incidents.critical_surge_hours(_silver(spark, data_dir))
+
+
+def response_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many emergency responses each station has had to run at the same time, and for how
+    long, to plan its teams."""
+    return incidents.response_capacity(_silver(spark, data_dir))
+
+
+def hazard_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which disaster types tend to follow which in a region, so that the first can trigger a
+    warning of the next."""
+    return incidents.hazard_sequences(_silver(spark, data_dir))
