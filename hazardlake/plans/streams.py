@@ -98,7 +98,7 @@ def critical_alert_stream(
 def live_kpi_stream(
     spark: SparkSession, data_dir: str, base: str | None = None, trigger: dict = AVAILABLE_NOW
 ) -> DataFrame:
-    """Running headline figures, one row that each micro-batch replaces."""
+    """Running headline figures: one row, brought up to date by every micro-batch."""
     base = base or new_run_folder(spark, "live_kpi_stream")
     out = table_path(base, "kpis")
     silver = live.silver_stream(spark, table_pattern(data_dir, SILVER))
@@ -114,5 +114,5 @@ def windowed_alert_counts_stream(
     out = table_path(base, "hourly_region_counts")
     silver = live.silver_stream(spark, table_pattern(data_dir, SILVER))
     counts, keys = live.hourly_region_counts(silver), ["window_start", "region"]
-    run_to_end(live.start_live_table(counts, out, checkpoint_path(base, "hourly"), keys, trigger=trigger))
-    return live.read_live(spark, out)
+    run_to_end(live.start_live_table(counts, out, checkpoint_path(base, "hourly"), trigger=trigger))
+    return live.read_live(spark, out, keys)

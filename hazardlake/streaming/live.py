@@ -1,17 +1,11 @@
 """Live dashboard feeds from the silver stream.
 
-An aggregated feed is a small table that every micro-batch replaces: the batch writes a
-new version of the whole table beside the old one, and ``read_live`` reads the newest
-complete version. A reader never sees half a table. A batch that is replayed after a
-failure finds its version written and leaves it, or builds it again from the version before.
+An aggregated feed is a plain table to which every micro-batch appends the rows that it
+changed; readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,13 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hazardlake.config import SILVER_SCHEMA, WATERMARK_DELAY
 from hazardlake.operators.reports import critical_dispatch_list, kpi_cards
 from hazardlake.operators.star import fact_rows
-from hazardlake.runtime import table_path
 from hazardlake.sources.tables import DEFAULT_FORMAT, stream_table
 from hazardlake.streaming.layers import AVAILABLE_NOW
 
-# A version is a folder "v<batch id>-<random part>" that holds the marker of a finished write.
-_VERSION = "v{:012d}-{}"
-_FINISHED = "v*/_SUCCESS"
+# Column of a live table that holds the number of the micro-batch behind a row.
+BATCH = "batch_id"
 CRITICAL_FEED_COLUMNS = [
     "sensor_id",
     "event_ts",
@@ -61,62 +53,28 @@ def start_critical_feed(silver: DataFrame, path: str, checkpoint: str, trigger:
     return (writer.queryName(name) if name else writer).start(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of each complete version of a live table, oldest first."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(table_path(path, _FINISHED))
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = [f.getPath().getParent() for f in found]
-    return sorted((int(f.getName()[1:].split("-")[0]), f.toString()) for f in folders)
-
-
-def _remove(spark: SparkSession, folder: str) -> None:
-    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-
+def start_live_table(aggregated: DataFrame, path: str, checkpoint: str, name: str | None = None,
+                     trigger: dict = AVAILABLE_NOW, fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
+    """Append the rows of a streaming aggregate that each micro-batch changed, with the batch's number.
 
-def read_live(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """The live table as the last finished micro-batch left it."""
-    return spark.read.format(fmt).load(_versions(spark, path)[-1][1])
-
-
-def _upsert(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of ``changed`` in place of those with the same keys, NULL matching NULL."""
-    replaced = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
-    return current.join(replaced, same, "left_anti").unionByName(changed)
+    A batch that is replayed after a failure appends the same rows with the same number once
+    more, which ``read_live`` does not show. A new checkpoint counts from 0 and needs a new path.
+    """
 
+    def append(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn(BATCH, F.lit(epoch)).hint("rebalance").write.format(fmt).mode("append").save(path)
 
-def start_live_table(aggregated: DataFrame, path: str, checkpoint: str, keys: list[str] | None = None,
-                     name: str | None = None, trigger: dict = AVAILABLE_NOW,
-                     fmt: str = DEFAULT_FORMAT) -> StreamingQuery:
-    """Keep the table at ``path`` equal to a streaming aggregate.
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = writer.foreachBatch(append)
+    return (writer.queryName(name) if name else writer).start()
 
-    With ``keys`` each micro-batch replaces the rows of the keys it changed; without, it
-    replaces the whole table. Of the versions that this query wrote, the newest two stay, so
-    that readers of the last one can finish.
-    """
-    written: list[str] = []
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        versions = _versions(spark, path)
-        if any(done >= epoch for done, _ in versions):
-            return
-        if keys and versions:
-            batch = _upsert(spark.read.format(fmt).load(versions[-1][1]), batch, keys)
-        folder = table_path(path, _VERSION.format(epoch, uuid.uuid4().hex[:8]))
-        batch.coalesce(1).write.format(fmt).save(folder)
-        written.append(folder)
-        while len(written) > 2:
-            _remove(spark, written.pop(0))
 
-    writer = (
-        aggregated.writeStream.outputMode("update" if keys else "complete")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(write)
-    )
-    return (writer.queryName(name) if name else writer).start()
+def read_live(spark: SparkSession, path: str, keys: list[str] | None = None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """The current rows of a live table: the newest of each key, or the newest of all without ``keys``."""
+    stored, keys = spark.read.format(fmt).load(path), keys or []
+    others = [c for c in stored.columns if c not in [*keys, BATCH]]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("row")).where("row IS NOT NULL")
+    return newest.select(*[F.col(c) if c in keys else F.col(f"row.{c}") for c in stored.columns if c != BATCH])
 
 
 def live_kpis(silver: DataFrame) -> DataFrame:

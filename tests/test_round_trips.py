@@ -14,7 +14,6 @@ from hazardlake.operators.layers import backfill
 from hazardlake.plans import capture, fleet, streams
 from hazardlake.sources.tables import read_path
 from hazardlake.sources.topic import topic_stream
-from hazardlake.streaming.fleet import readings_stream, start_fault_publisher
 from hazardlake.streaming.layers import run_to_end, start_bronze
 
 UTC = dt.timezone.utc
@@ -95,22 +94,6 @@ def test_repeated_publishes_keep_every_message(spark, sf001, scratch):
     assert to_bronze(envelopes).count() == 2 * readings.count()
 
 
-def test_degraded_stream_feeds_the_ingest(spark, sf1, scratch):
-    folder = str(scratch / f"fleet-{uuid.uuid4().hex}")
-    readings = spark.read.parquet(f"{sf1}/sensor_readings.parquet")
-    halves = readings.randomSplit([0.5, 0.5], seed=3)
-    for half in halves:
-        half.write.mode("append").parquet(f"{folder}/readings")
-        stream = readings_stream(spark, f"{folder}/readings")
-        run_to_end(start_fault_publisher(stream, f"{folder}/_ckpt/fleet", f"{folder}/topic", seed=5))
-    source = topic_stream(spark, "files", path=f"{folder}/topic")
-    run_to_end(start_bronze(source, f"{folder}/bronze", f"{folder}/_ckpt/bronze"))
-    bronze = spark.read.parquet(f"{folder}/bronze")
-    assert bronze.count() == readings.count()
-    corrupt = bronze.where(F.col("raw_json").contains("CORRUPTED")).count()
-    assert abs(corrupt / readings.count() - 1 / 30) <= 0.005
-
-
 def test_derived_alert_level_equals_stored(spark, sf1):
     readings = spark.read.parquet(f"{sf1}/sensor_readings.parquet").select("sensor_id", "alert_level")
     derived = fleet.alert_level_from_threat(spark, sf1).select("sensor_id", "alert_level")

@@ -115,12 +115,14 @@ def test_live_tables_hold_the_current_rows_after_every_batch_and_restart(spark,
         for _ in range(2):  # the second start finds no new input
             stream = live.silver_stream(spark, silver)
             run_to_end(live.start_live_table(live.live_kpis(stream), kpis, f"{folder}/_ckpt/kpis"))
-            run_to_end(live.start_live_table(live.hourly_region_counts(stream), hours, f"{folder}/_ckpt/hours",
-                                             ["window_start", "region"]))
+            run_to_end(live.start_live_table(live.hourly_region_counts(stream), hours, f"{folder}/_ckpt/hours"))
         stored = spark.read.parquet(silver)
         row, = live.read_live(spark, kpis).collect()
         assert (row["events"], row["sum_threat"]) == (stored.count(), 50.0 * stored.count())
-        counted = live.read_live(spark, hours).select("window_start", "region", "events").collect()
+        newest = spark.read.parquet(hours).where(F.col(live.BATCH) == spark.read.parquet(hours).agg(F.max(live.BATCH)).first()[0])
+        newest.write.mode("append").parquet(f"{folder}/replayed")
+        spark.read.parquet(f"{folder}/replayed").write.mode("append").parquet(hours)  # as a replayed batch would
+        counted = live.read_live(spark, hours, ["window_start", "region"]).select("window_start", "region", "events").collect()
         expected = stored.groupBy(F.date_trunc("hour", "event_ts"), "region").count().collect()
         assert sorted(map(tuple, counted)) == sorted(map(tuple, expected))
 
