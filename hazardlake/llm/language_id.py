@@ -22,10 +22,10 @@ from hazardlake.llm.arrays import Words, mix, sums, words
 from hazardlake.llm.token_files import text_slices
 
 UNDETERMINED = "und"
-# The model is fitted on at most this many texts of each language, and on one stretch of at
-# most SAMPLE_CHARS characters of each. Predictions read every whole text.
-SAMPLE_TEXTS = 300
-SAMPLE_CHARS = 3000
+# The model is fitted on at most this many whole texts of each language, and on at most
+# SAMPLE_TEXTS_IN_ALL of all languages, of which each then gets an equal share.
+SAMPLE_TEXTS = 250
+SAMPLE_TEXTS_IN_ALL = 2500
 # Words labelled together; a longer text is labelled in consecutive chains.
 CHAIN_WORDS = 128
 # Texts read, distinct words scored and chains labelled at a time, which bounds memory.
@@ -215,10 +215,9 @@ def fit_on_sample(docs: DataFrame, usable: Column) -> Model:
     """Fit on a sample of the labelled documents that meet ``usable``, chosen by hashed id."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= SAMPLE_TEXTS).select("doc_id").distinct()
-    room = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    stretch = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(SAMPLE_CHARS))
-    rows = labelled.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", stretch.alias("text"))
+    chosen = labelled.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= SAMPLE_TEXTS)
+    chosen = chosen.orderBy("nth", "lang").limit(SAMPLE_TEXTS_IN_ALL).select("doc_id").distinct()
+    rows = labelled.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text")
     rows = rows.dropDuplicates(["doc_id", "lang"]).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["lang"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])

@@ -42,7 +42,7 @@ ANCHORS = 3
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LONGEST = max(len(p.split()) for p in [*PHRASES.values(), *(key for _, key in NOTICES.values())])
 _INDEXED = sorted({w for p in [*PHRASES.values(), *(text for text, _ in NOTICES.values())] for w in p.split()})
-# Every phrase and notice has one of these words; documents without them are passed over.
+# Every phrase and notice has one of these words; only documents with one are searched for places.
 _RARE = ["gnu", "apache", "cc", "mit", "redistribution", "modify", "hereby", "mozilla", "unencumbered"]
 
 
@@ -56,7 +56,7 @@ def _all_words(text: Column) -> Column:
 
 
 def index_hits(docs: DataFrame) -> DataFrame:
-    """Per document: number of words, and each indexed word with its place and followers."""
+    """Per document: number of words, the indexed words it holds, and each with its place and followers."""
     split = docs.select("doc_id", _all_words(F.col("text")).alias("w"))
     # A separator at either end leaves an empty word there.
     lead = (F.col("w")[0] == "").cast("int")
@@ -66,14 +66,14 @@ def index_hits(docs: DataFrame) -> DataFrame:
         lambda hit: hit.isNotNull(),
     )
     found = F.when(F.arrays_overlap("w", _texts(_RARE)), hits)
-    return split.select("doc_id", (F.size("w") - lead - tail).cast("long").alias("n_words"), found.alias("hits"))
+    held = F.array_intersect(_texts(_INDEXED), "w")
+    return split.select("doc_id", (F.size("w") - lead - tail).cast("long").alias("n_words"), held.alias("held"), found.alias("hits"))
 
 
 def word_rarity(hits: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of each indexed word among the documents with hits."""
-    seen = F.array_distinct(F.transform("hits", lambda h: h["next"][0]))
-    rows = hits.where("hits is not null").select(F.explode(seen).alias("word")).groupBy("word").count().collect()
-    total = max([1, *(r["count"] for r in rows)])
+    """Inverse document frequency of each indexed word over all documents."""
+    rows = hits.select(F.explode("held").alias("word")).groupBy("word").count().collect()
+    total = max(1, hits.count())
     return {w: math.log(2 * total) for w in _INDEXED} | {r["word"]: math.log(2 * total / r["count"]) for r in rows}
 
 
@@ -112,23 +112,23 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     base = F.flatten(F.array(*places.values()))
     named = [F.when(F.size(found) > 0, F.lit(label)) for label, found in places.items()]
     more, shares = [], []
-    words = F.transform("hits", lambda h: h["next"][0])
     for label, (text, key) in NOTICES.items():
         starts, rarest = _notice_starts(text, key, rarity)
         more.append(F.when(F.size(starts) > 0, F.lit(label)))
         weight = sum(rarity[w] for w in rarest) or 1.0
-        shares.append(sum((F.when(F.array_contains(words, w), rarity[w] / weight).otherwise(0.0) for w in rarest), F.lit(0.0)))
+        shares.append(sum((F.when(F.array_contains("held", w), rarity[w] / weight).otherwise(0.0) for w in rarest), F.lit(0.0)))
+    share = F.least(F.greatest(*shares) / 2, F.lit(1.0))
     marked = hits.where("hits is not null").select(
         "doc_id", "n_words", base.alias("places"), F.array_sort(F.array_compact(F.array(*named))).alias("base"),
-        F.array_sort(F.array_compact(F.array(*named, *more))).alias("all"), (F.greatest(*shares) / 2).alias("share"),
+        F.array_sort(F.array_compact(F.array(*named, *more))).alias("all"), share.alias("share"),
     ).select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").cast("long").alias("first_word"),
         F.array_max("places").cast("long").alias("last_word"), F.array_join("base", ",").alias("base_labels"),
-        F.array_join("all", ",").alias("labels"), F.when(F.size("all") > 0, 1.0).otherwise(F.least("share", F.lit(1.0))).alias("score"),
+        F.array_join("all", ",").alias("labels"), F.when(F.size("all") > 0, 1.0).otherwise(F.col("share")).alias("score"),
     )
     none = F.lit(None).cast("long")
     clean = hits.where("hits is null").select(
         "doc_id", "n_words", F.lit(0).cast("long").alias("n_base"), none.alias("first_word"), none.alias("last_word"),
-        F.lit("").alias("base_labels"), F.lit("").alias("labels"), F.lit(0.0).alias("score"),
+        F.lit("").alias("base_labels"), F.lit("").alias("labels"), share.alias("score"),
     )
     return marked.unionByName(clean)

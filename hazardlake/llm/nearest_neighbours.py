@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.llm.tables import Workspace
-from hazardlake.llm.vectors import is_usable, joined, matrix, sample, usual_size
+from hazardlake.llm.vectors import is_usable, joined, matrix, sample, vector_sizes
 
 # Vectors that the tree is fitted and calibrated on, and searches used for calibration.
 SAMPLE_VECTORS = 20_000
@@ -138,36 +139,49 @@ def _search(tree):
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of one leaf's rows: node numbers and vectors as bytes."""
+    """Blocks of one leaf's rows: node numbers, smallest ids and vectors as bytes."""
     for table in joined(batches, BLOCK_VECTORS):
-        leaf, node, rows = table["leaf"].to_numpy(), table["node"].to_numpy(), matrix(table["v"].chunk(0))
+        leaf, node, least, rows = *(table[c].to_numpy() for c in ("leaf", "node", "least")), matrix(table["v"].chunk(0))
         cuts = np.flatnonzero(np.diff(leaf)) + 1
         edges = [0, *cuts.tolist(), len(leaf)]
         spans = list(zip(edges[:-1], edges[1:], strict=True))
         arrays = [pa.array([int(leaf[a]) for a, _ in spans], pa.int32())]
-        arrays += [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (node, rows)]
-        yield pa.RecordBatch.from_arrays(arrays, ["leaf", "nodes", "rows"])
+        arrays += [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (node, least, rows)]
+        yield pa.RecordBatch.from_arrays(arrays, ["leaf", "nodes", "ids", "rows"])
 
 
-BLOCK = "leaf int, nodes binary, rows binary"
+BLOCK = "leaf int, nodes binary, ids binary, rows binary"
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
     order = ["leaf", "node"]
-    return rows.select("leaf", "node", "v").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_packed, BLOCK)
+    return rows.select("leaf", "node", "least", "v").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_packed, BLOCK)
+
+
+def best_of_block(x: np.ndarray, y: np.ndarray, ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each x row's ``most`` largest inner products with y rows, ties to the smaller id: places and scores."""
+    scores = x @ y.T
+    last = np.partition(scores, len(y) - most, axis=1)[:, len(y) - most]
+    # The product of whole matrices rounds in another order than that of two vectors.
+    slack = 1e-12 * np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1).max()
+    near = scores >= (last - slack)[:, None]
+    tied = np.flatnonzero(near.sum(axis=1) > most)
+    for k in tied:
+        among = np.flatnonzero(near[k])
+        exact = np.einsum("j,ij->i", x[k], y[among])
+        near[k, among[np.lexsort((ids[among], -exact))[most:]]] = False
+    i, j = np.nonzero(near)
+    return i, j, np.einsum("ij,ij->i", x[i], y[j])
 
 
 def _best(neighbours: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                a, b = (np.frombuffer(row[k], np.int64) for k in ("query_nodes", "nodes"))
+                a, b, ids = (np.frombuffer(row[k], np.int64) for k in ("query_nodes", "nodes", "ids"))
                 x, y = (np.frombuffer(row[k]).reshape(-1, size) for k in ("query_rows", "rows"))
-                scores = x @ y.T
-                most = min(neighbours + 1, len(b))  # one may be the query's own vector
-                top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-                i, j = np.repeat(np.arange(len(a)), most), top.reshape(-1)
-                exact = np.einsum("ij,ij->i", x[i], y[j])
+                # One of them may be the query's own vector.
+                i, j, exact = best_of_block(x, y, ids, min(neighbours + 1, len(b)))
                 yield pa.RecordBatch.from_arrays([pa.array(a[i]), pa.array(b[j]), pa.array(exact)], ["query_node", "node", "score"])
 
     return run
@@ -178,32 +192,39 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 20,
 
     ``vectors`` needs ``vec_id`` (long) and ``embedding`` (numbers); ``is_query`` is a
     condition on it. Every row is a candidate except those with the query's own id. Ties
-    go to the smaller id. Vectors that are null, zero, hold a null or non-finite component
-    or have an unusual number of components take no part. Equal vectors are filed and
-    searched once: of a group of copies no search can return more than its first ids.
+    go to the smaller id. Vectors that are null, zero or hold a null or non-finite component
+    take no part; those with different numbers of components are searched apart. Equal
+    vectors are filed and searched once: of a group of copies no search can return more than
+    its first ids.
 
     Returns query_id, rank (from 1), vec_id and score. The search is approximate; it is
     calibrated to find at least ``recall`` of the true neighbours.
     """
-    spark = vectors.sparkSession
-    space = Workspace(spark, "nearest_vectors")
     rows = vectors.where(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     rows = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    size = usual_size(rows, "v")
+    found = [_nearest_of_size(rows, size, neighbours, recall) for size in vector_sizes(rows, "v")]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_size(rows: DataFrame, size: int, neighbours: int, recall: float) -> DataFrame:
+    """The search among vectors of ``size`` components."""
+    spark = rows.sparkSession
+    space = Workspace(spark, "nearest_vectors")
     rows = rows.where(F.size("v") == size).withColumn("node", F.xxhash64("v"))
     known = sample(rows.select("v").distinct(), "v", SAMPLE_VECTORS)
-    if not len(known):
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     longest = rows.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda t, x: t + x * x)))).first()[0]
     tree = spark.sparkContext.broadcast(build_tree(known, longest, neighbours, recall))
     # Copies: a search needs a group's smallest ids only, one more in case the query is among them.
     nth = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     ids = rows.select("node", "vec_id").distinct().withColumn("nth", nth).where(F.col("nth") <= neighbours + 1).select("node", "vec_id")
-    distinct = rows.groupBy("node").agg(F.first("v").alias("v"), F.max("asks").alias("asks"))
-    filed = space.save(distinct.mapInArrow(_file(tree), "node long, v array<double>, asks boolean, leaf int"), "filed")
-    asked = filed.where("asks").drop("leaf", "asks").mapInArrow(_search(tree), "node long, v array<double>, leaves array<int>")
-    asked = _blocks(asked.select("node", "v", F.explode("leaves").alias("leaf")))
-    asked = asked.toDF("leaf", "query_nodes", "query_rows")
+    distinct = rows.groupBy("node").agg(F.min("vec_id").alias("least"), F.first("v").alias("v"), F.max("asks").alias("asks"))
+    schema = "node long, least long, v array<double>"
+    filed = space.save(distinct.mapInArrow(_file(tree), f"{schema}, asks boolean, leaf int"), "filed")
+    asked = filed.where("asks").drop("leaf", "asks").mapInArrow(_search(tree), f"{schema}, leaves array<int>")
+    asked = _blocks(asked.select("node", "least", "v", F.explode("leaves").alias("leaf")))
+    asked = asked.toDF("leaf", "query_nodes", "query_ids", "query_rows").drop("query_ids")
     best = asked.join(_blocks(filed), "leaf").drop("leaf").mapInArrow(_best(neighbours, size), "query_node long, node long, score double")
     # All copies at one score may be needed, so cut by rank of the score.
     best = best.withColumn("nth", F.rank().over(Window.partitionBy("query_node").orderBy(F.desc("score")))).where(F.col("nth") <= neighbours + 1)

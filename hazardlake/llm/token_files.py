@@ -95,8 +95,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     rows = Workspace(spark, "token_index").save(rows, "rows")
     inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # File names don't sort by number once there are more than 100,000 files.
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("lowest"))
+    earlier = Window.orderBy(F.asc_nulls_first("lowest"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     return rows.join(files, "file").select(
         "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"

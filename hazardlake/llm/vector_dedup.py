@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from hazardlake.llm.components import components
 from hazardlake.llm.jaccard_join import spanning_links
 from hazardlake.llm.tables import Workspace
-from hazardlake.llm.vectors import is_usable, joined, matrix, sample, usual_size
+from hazardlake.llm.vectors import is_usable, joined, matrix, sample, vector_sizes
 
 MIN_COSINE = 0.93
 # Vectors that the principal directions are taken from; others would only skip less.
@@ -149,9 +150,9 @@ def link_near_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFram
 
     ``vectors`` needs ``vec_id`` (long), ``embedding`` (numbers) and ``label`` (integer);
     other columns are ignored. Vectors that are null, zero, hold a null or non-finite
-    component or have an unusual number of components link with nothing, and neither do
-    rows without a label. Equal vectors of one label are compared once and counted as often
-    as they occur.
+    component link with nothing, and neither do rows without a label; vectors with different
+    numbers of components are not compared. Equal vectors of one label are compared once and
+    counted as often as they occur.
 
     Returns a row per row: vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id reachable by links) and kept (vec_id = component_id).
@@ -159,13 +160,21 @@ def link_near_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFram
     space = Workspace(vectors.sparkSession, "vector_links")
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("v"))
     usable = rows.where(is_usable(F.col("v")) & F.col("label").isNotNull())
-    size = usual_size(usable, "v")
-    classes = usable.where(F.size("v") == size).groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    classes = usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = space.save(classes.withColumn("h", F.xxhash64("label", "v")), "classes")
-    known = sample(classes, "v", SAMPLE_VECTORS)
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not len(known):
+    named = [_link_classes(classes.where(F.size("v") == size), size, least) for size in vector_sizes(classes, "v")]
+    if not named:
         return alone
+    out = rows.join(reduce(DataFrame.unionByName, named), ["label", "v"], "left")
+    component = F.coalesce("component_id", "vec_id")
+    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+
+
+def _link_classes(classes: DataFrame, size: int, least: float) -> DataFrame:
+    """Links and component of each distinct vector (and label) of ``size`` components."""
+    space = Workspace(classes.sparkSession, "vector_links")
+    known = sample(classes, "v", SAMPLE_VECTORS)
     distance = math.sqrt(max(0.0, 2 - 2 * least)) + _ROUNDING
     directions = principal_directions(known) if len(known) > 1 else np.eye(size)[:, :DIRECTIONS]
     if directions.shape[1] < DIRECTIONS:
@@ -187,9 +196,6 @@ def link_near_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFram
     parts = components(found.select(node.alias("a"), to.alias("b")), space)
     count = found.groupBy("id", "h").agg(F.sum("links").alias("links"))
     parts = parts.select(F.col("node.id").alias("id"), F.col("node.h").alias("h"), F.col("component.id").alias("component_id"))
-    named = classes.join(count, ["id", "h"], "left").join(parts, ["id", "h"], "left").select(
+    return classes.join(count, ["id", "h"], "left").join(parts, ["id", "h"], "left").select(
         "label", "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
-    out = rows.join(named, ["label", "v"], "left")
-    component = F.coalesce("component_id", "vec_id")
-    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

@@ -16,10 +16,9 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def usual_size(vectors: DataFrame, column: str) -> int:
-    """The most frequent number of components (0 without rows)."""
-    row = vectors.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return row["n"] if row else 0
+def vector_sizes(vectors: DataFrame, column: str) -> list[int]:
+    """The numbers of components that occur; vectors compare only with those of the same number."""
+    return sorted(r["n"] for r in vectors.select(F.size(column).alias("n")).distinct().collect())
 
 
 def sample(vectors: DataFrame, column: str, most: int) -> np.ndarray:
