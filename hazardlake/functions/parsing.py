@@ -52,30 +52,37 @@ def parse_payload(raw_json: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Co
     return F.when((F.size(parsed) == 2) & parsed[0].isNotNull() & (parsed[1][_END_FIELD] == 1), payload)
 
 
-# A JSON number token, as written.
-_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-# Text Spark's JSON reader may have re-rendered: a fraction, an exponent, or a zero that
-# may have been written as -0. Plain integers keep their literal text.
-_RERENDERED = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
+# Pieces of valid JSON text, for finding a value's own stretch of it. Patterns cannot nest
+# without end, so values nested deeper than this keep the parser's rendering.
+_NESTING = 6
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def literal_number_text(raw_json: Column, key: str, parsed: Column) -> Column:
-    """The literal text of a top-level number read into a STRING field.
+def _json_value(depth: int = _NESTING) -> str:
+    inside = r'[^\[\]{}"]++|' + _STRING
+    body = f"(?:{inside})*+"
+    for _ in range(depth - 1):
+        body = rf"(?:{inside}|[\[{{]{body}[\]}}])*+"
+    return rf'(?:{_STRING}|[^\s,:"\[\]{{}}]++|[\[{{]{body}[\]}}])'
 
-    Spark's reader re-renders some numbers (``1.50`` as ``1.5``, ``1e2`` as ``100.0``).
-    When the parsed text looks re-rendered, the number token written after the key is
-    taken from the raw text instead, but only if the key occurs once in the text and
-    the token has the parsed value; otherwise the parsed text stands. Integers, which
-    Spark keeps literally, never reach the raw-text search.
+
+_VALUE = _json_value()
+# Text that Spark's JSON reader may have rendered anew: a fraction, an exponent, a zero that
+# may have been written as -0, an object or an array. Plain integers keep their literal text.
+_RERENDERED = r"^(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?|-?[0-9]+E-?[0-9]+|[{\[](?s:.*))\z"
+
+
+def literal_text(raw_json: Column, key: str, parsed: Column) -> Column:
+    """The text of a top-level value that was read into a STRING field, as it was written.
+
+    Spark's reader renders some values anew (``1.50`` as ``1.5``, ``{"a": 1}`` without its
+    space). Where the parsed text looks like that, the value written after the last such key
+    of the object is taken from the raw text instead. Strings are never touched: their
+    stretch of the raw text starts with a quote.
     """
-    suspicious = parsed.rlike(_RERENDERED) & (
-        parsed.contains(".") | parsed.contains("E") | (parsed == F.lit("0"))
-    )
-    key_pattern = '"' + key + r'"\s*:'
-    token = F.regexp_extract(raw_json, key_pattern + r"\s*" + _NUMBER_TOKEN + r"\s*[,}]", 1)
-    once = F.size(F.split(raw_json, key_pattern)) == 2
-    same = token.try_cast(T.DoubleType()) == parsed.try_cast(T.DoubleType())
-    return F.when(suspicious & (token != F.lit("")) & once & same, token).otherwise(parsed)
+    members = rf"^\s*\{{(?:\s*{_STRING}\s*:\s*{_VALUE}\s*,)*"
+    written = F.regexp_extract(raw_json, rf'{members}\s*"{key}"\s*:\s*({_VALUE})', 1)
+    return F.when(parsed.rlike(_RERENDERED) & (written != "") & ~written.startswith('"'), written).otherwise(parsed)
 
 
 def lenient_int(text: Column) -> Column:
