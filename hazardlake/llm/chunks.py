@@ -19,9 +19,13 @@ CHUNK = "chunk"
 FIRST_ID = np.iinfo(np.int64).min
 
 
-def deal(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Columns chunk, doc_id and text, then those that ``carry`` names as carry0, carry1, ..."""
-    parts = shuffle_width(docs.sparkSession)
+def deal(docs: DataFrame, carry: list[str] | None = None, per_task: int = 1) -> DataFrame:
+    """Columns chunk, doc_id and text, then those that ``carry`` names as carry0, carry1, ...
+
+    With ``per_task`` above 1 a shuffle partition is worked on as that many smaller chunks, one
+    after the other, which takes less memory.
+    """
+    parts = shuffle_width(docs.sparkSession) * per_task
     columns = [F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias(CHUNK), "doc_id", "text"]
     columns += [F.col(f"`{c}`").alias(f"carry{i}") for i, c in enumerate(carry or [])]
     return docs.select(*columns)

@@ -211,7 +211,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, keep_col
     added = {"doc_id", "n_words", "n_removed", "kept_text"}
     carry = [c for c in docs.columns if c not in added] if keep_columns else []
     rest = [c for c in carry if c != "text"]
-    dealt = deal(docs, rest)
+    dealt = deal(docs, rest, per_task=3)
     chunks = dealt.groupBy(CHUNK)
     names = chunks.applyInArrow(_share_names(buckets), f"bucket int, {CHUNK} int, names binary")
     bits = names.groupBy("bucket").applyInArrow(_match_names, f"bucket int, {CHUNK} int, bits binary")
