@@ -6,13 +6,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.config import ALERT_TOPIC
+from hazardlake.config import ALERT_TOPIC, BRONZE_SCHEMA
 from hazardlake.runtime import checkpoint_path, new_run_folder, table_path
-from hazardlake.sources.tables import read_path, table_pattern
+from hazardlake.sources.tables import read_path, stream_table, table_pattern
 from hazardlake.sources.topic import topic_stream
 from hazardlake.streaming import live
 from hazardlake.streaming.layers import (
     AVAILABLE_NOW,
+    append_stream,
     run_to_end,
     run_together,
     start_bronze,
@@ -20,6 +21,8 @@ from hazardlake.streaming.layers import (
     start_medallion,
     start_silver,
 )
+from hazardlake.streaming.memory import deduplication_report
+from hazardlake.streaming.silence import SILENCE_MINUTES, station_alarms
 
 CAPTURE = "alert_messages"
 BRONZE = "bronze_readings"
@@ -116,3 +119,21 @@ def windowed_alert_counts_stream(
     counts, keys = live.hourly_region_counts(silver), ["window_start", "region"]
     run_to_end(live.start_live_table(counts, out, checkpoint_path(base, "hourly"), trigger=trigger))
     return live.read_live(spark, out, keys)
+
+
+def silent_stations_stream(
+    spark: SparkSession, data_dir: str, base: str | None = None, trigger: dict = AVAILABLE_NOW, silence_minutes: int = SILENCE_MINUTES
+) -> DataFrame:
+    """Follow bronze and append an alarm when a station falls silent and when it is back; return the feed."""
+    base = base or new_run_folder(spark, "silent_stations_stream")
+    feed, bronze = table_path(base, "alarms"), stream_table(spark, table_pattern(data_dir, BRONZE), BRONZE_SCHEMA)
+    run_to_end(append_stream(station_alarms(bronze, silence_minutes), feed, checkpoint_path(base, "alarms"), None, trigger))
+    return read_path(spark, feed)
+
+
+def silver_state_report(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Run the silver stream to its end and report which readings it still remembers as seen,
+    to judge its memory needs and how far back it catches repeats."""
+    base = base or new_run_folder(spark, "silver_state_report")
+    silver_refine_stream(spark, data_dir, base)
+    return deduplication_report(spark, checkpoint_path(base, "silver"))

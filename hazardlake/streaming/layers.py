@@ -39,7 +39,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, name: str | None, trigger: dict, fmt: str) -> StreamingQuery:
+def append_stream(
+    df: DataFrame, path: str, checkpoint: str, name: str | None = None, trigger: dict = AVAILABLE_NOW, fmt: str = DEFAULT_FORMAT
+) -> StreamingQuery:
     """Append a stream to a table folder. Spark allows one active query per name in a
     session, so queries are named only when the caller asks for it."""
     writer = (
@@ -76,7 +78,7 @@ def start_bronze(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append every message of the topic stream to the bronze table."""
-    return _sink(bronze_stream(envelopes, dedupe_copies), bronze_path, checkpoint, name, trigger, fmt)
+    return append_stream(bronze_stream(envelopes, dedupe_copies), bronze_path, checkpoint, name, trigger, fmt)
 
 
 def start_silver(
@@ -102,7 +104,7 @@ def start_silver(
     silver = refine_stream(bronze, clock=clock, delay=delay)
     if stored is not None:
         silver = lacking(silver, stored, DEDUP_KEYS)
-    return _sink(silver, silver_path, checkpoint, name, trigger, fmt)
+    return append_stream(silver, silver_path, checkpoint, name, trigger, fmt)
 
 
 DIMENSIONS = {
