lost_checkpoint_restart: search a payload's raw text only for values that need it

Symptom: Turning messages into bronze rows took most of the restart's CPU time, in every stage that parses payloads.
Evidence: The regular expression that finds a value's literal text ran six times on every message, although only re-rendered numbers, objects and arrays use its result; Spark evaluates a shared expression on the right of an AND for each row.
Fix: The search now stands in a nested CASE branch, which is evaluated only where the parsed value may have been re-rendered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 740 s, shuffle 2.09 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 4146 -> 1852 s, shuffle 12.61 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 19.16 -> 20.59 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 445 MB; with hot keys, at 1 GB of input CPU 1036 -> 610 s, shuffle 2.09 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.67 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 269 -> 169 MB.

@@ -82,7 +82,9 @@ def literal_text(raw_json: Column, key: str, parsed: Column) -> Column:
     """
     members = rf"^\s*\{{(?:\s*{_STRING}\s*:\s*{_VALUE}\s*,)*"
     written = F.regexp_extract(raw_json, rf'{members}\s*"{key}"\s*:\s*({_VALUE})', 1)
-    return F.when(parsed.rlike(_RERENDERED) & (written != "") & ~written.startswith('"'), written).otherwise(parsed)
+    # Spark may evaluate both sides of an AND for every row, but a branch only where it is taken.
+    literal = F.when((written != "") & ~written.startswith('"'), written).otherwise(parsed)
+    return F.when(parsed.rlike(_RERENDERED), literal).otherwise(parsed)
 
 
 def lenient_int(text: Column) -> Column:

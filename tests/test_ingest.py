@@ -8,8 +8,10 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazardlake.config import BRONZE_COLUMNS, PAYLOAD_FIELDS
+from hazardlake.functions.parsing import literal_text
 from hazardlake.operators.audits import schema_drift_keys
 from hazardlake.operators.ingest import flatten_payload, to_bronze
 from hazardlake.plans import streams
@@ -201,3 +203,11 @@ def test_parsed_fields_rederive_from_raw_text(spark, request, folder):
 )
 def test_numbers_keep_their_literal_text(spark, value, threat):
     assert _bronze_of(spark, value)["threat_index"] == threat
+
+
+def test_plain_values_do_not_search_the_raw_text(spark):
+    """Only values that the reader may have rendered anew are looked up in the payload."""
+    values = spark.createDataFrame([("COASTAL",), ("17",), (None,)], "region STRING")
+    unreadable = F.raise_error(F.concat(F.lit("searched for "), "region")).cast("string")
+    got = values.select(literal_text(unreadable, "region", F.col("region"))).collect()
+    assert [r[0] for r in got] == ["COASTAL", "17", None]
