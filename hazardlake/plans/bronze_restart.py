lost_checkpoint_restart: compare topic and table in one pass over each

Symptom: Before it goes on, a restart read the stored table and the topic twice each, and sent every message's text through a shuffle whose output was read twice.
Evidence: The newest stored time, the offsets reached and the sums of each hour each had a scan of their own, and the comparison of hours was computed once for each side of the difference, on top of a sorted aggregate over the texts.
Fix: One pass over the table and one over the topic give all of these as a small table by hour. Copies of a message are dropped as hashes, and texts are read again only for hours that differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 740 s, shuffle 2.09 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 4146 -> 1852 s, shuffle 12.61 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 19.16 -> 20.59 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 445 MB; with hot keys, at 1 GB of input CPU 1036 -> 610 s, shuffle 2.09 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.67 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 269 -> 169 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.config import ALERT_TOPIC, BRONZE_COLUMNS, BRONZE_SCHEMA
-from hazardlake.operators.ingest import decode_envelope, distinct_messages, flatten_payload, select_topic
+from hazardlake.operators.ingest import MESSAGE_KEY, decode_envelope, distinct_messages, flatten_payload, select_topic
 from hazardlake.plans.handover import is_history
 from hazardlake.runtime import checkpoint_path, table_path
 from hazardlake.sources.tables import write_table
@@ -27,33 +27,56 @@ def read_parts(spark: SparkSession, parts: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, [spark.read.schema(BRONZE_SCHEMA).parquet(p) for p in parts])
 
 
-def reached_offsets(messages: DataFrame, stored: DataFrame, topic: str = ALERT_TOPIC) -> dict[int, int]:
-    """Per partition, an offset from which on no message is stored: all of them are newer than the table."""
-    newest = stored.agg(F.max(F.unix_micros("kafka_timestamp"))).first()[0]
-    reached = select_topic(messages, topic).where(F.col("timestamp") <= F.timestamp_micros(F.lit(newest).cast("long")))
-    return {r["partition"]: r["next"] for r in reached.groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()}
+def _content() -> Column:
+    return F.xxhash64(*_CONTENT).alias("content")
+
+
+def _hour(time: str = "kafka_timestamp") -> Column:
+    return F.coalesce(F.floor(F.unix_seconds(time) / 3600), F.lit(-1))
 
 
-def _hour() -> Column:
-    return F.coalesce(F.floor(F.unix_seconds("kafka_timestamp") / 3600), F.lit(-1))
+def _hours(rows: DataFrame, by: list[Column | str], *figures: Column) -> DataFrame:
+    """Number and hash sum of each hour's messages, which are equal for equal hours, and other ``figures``."""
+    total = F.sum(F.col("content").cast("decimal(38,0)")).alias("total")
+    return rows.groupBy(_hour().alias("hour"), *by).agg(F.count(F.lit(1)).alias("number"), total, *figures)
 
 
-def _hours(rows: DataFrame, name: str) -> DataFrame:
-    """Number and hash sum of each hour's messages, which are equal for equal hours."""
-    total = F.sum(F.xxhash64(*_CONTENT).cast("decimal(38,0)"))
-    return rows.groupBy(_hour().alias("hour")).agg(F.struct(F.count(F.lit(1)), total).alias(name))
+def stored_hours(stored: DataFrame) -> DataFrame:
+    """What bronze holds of each hour, and its newest time."""
+    return _hours(stored.select("kafka_timestamp", _content()), [], F.max(F.unix_micros("kafka_timestamp")).alias("newest"))
 
 
-def missing_messages(messages: DataFrame, stored: DataFrame, topic: str = ALERT_TOPIC) -> DataFrame:
-    """Text and time of each message that bronze lacks; equal messages are counted, not merged.
+def sent_hours(messages: DataFrame, held: DataFrame, topic: str = ALERT_TOPIC) -> DataFrame:
+    """What each partition has of each hour, and its first (``offset``) and ``last`` offset.
 
-    Only hours in which topic and table differ are compared message by message.
+    Messages that are newer than all stored ones (``held``) have rows of their own.
     """
-    sent = decode_envelope(distinct_messages(select_topic(messages, topic))).select(*_CONTENT)
-    held = stored.select(*_CONTENT)
-    hours = _hours(sent, "sent").join(_hours(held, "held"), "hour", "left").where(~F.col("sent").eqNullSafe(F.col("held")))
-    sent, held = (df.join(hours, _hour() == F.col("hour"), "left_semi") for df in (sent, held))
-    return sent.exceptAll(held)
+    newest = F.timestamp_micros(F.lit(held.agg(F.max("newest")).first()[0]).cast("long"))
+    # Copies are told by their offsets and dropped as hashes, so no text is shuffled.
+    decoded = decode_envelope(select_topic(messages, topic), MESSAGE_KEY)
+    sent = distinct_messages(decoded.select(*MESSAGE_KEY, "kafka_timestamp", _content()))
+    newer = (F.col("kafka_timestamp") > newest).alias("newer")
+    return _hours(sent, ["partition", newer], F.min("offset").alias("offset"), F.max("offset").alias("last"))
+
+
+def reached_offsets(sent: DataFrame) -> dict[int, int]:
+    """Per partition, an offset from which on no message is stored: all of them are newer than the table."""
+    reached = sent.where(~F.col("newer")).groupBy("partition").agg((F.max("last") + 1).alias("next"))
+    return {r["partition"]: r["next"] for r in reached.collect()}
+
+
+def changed_hours(sent: DataFrame, held: DataFrame) -> DataFrame:
+    """The hours in which the topic has other messages than bronze."""
+    sums = sent.groupBy("hour").agg(F.struct(F.sum("number").alias("number"), F.sum("total").alias("total")).alias("sent"))
+    held = held.select("hour", F.struct("number", "total").alias("held"))
+    return sums.join(held, "hour", "left").where(~F.col("sent").eqNullSafe(F.col("held"))).select("hour")
+
+
+def missing_messages(messages: DataFrame, stored: DataFrame, hours: DataFrame, topic: str = ALERT_TOPIC) -> DataFrame:
+    """Text and time of each message of some ``hours`` that bronze lacks; equal messages are counted, not merged."""
+    sent = select_topic(messages, topic).join(hours, _hour("timestamp") == F.col("hour"), "left_semi")
+    held = stored.select(*_CONTENT).join(hours, _hour() == F.col("hour"), "left_semi")
+    return decode_envelope(distinct_messages(sent)).exceptAll(held)
 
 
 def restart_bronze(
@@ -68,9 +91,15 @@ def restart_bronze(
     folders that were finished. Stored rows are never touched.
     """
     stored = read_parts(messages.sparkSession, parts)
-    reached = reached_offsets(messages, stored, topic)
-    gaps = flatten_payload(missing_messages(messages.where(is_history(reached)), stored, topic))
+    # A row for each hour and partition, which tells where to look for gaps and where to go on.
+    held = stored_hours(stored).persist()
+    sent = sent_hours(messages, held, topic).persist()
+    reached = reached_offsets(sent)
+    hours = changed_hours(sent.where(is_history(reached)), held)
+    gaps = flatten_payload(missing_messages(messages.where(is_history(reached)), stored, hours, topic))
     filled = write_table(gaps.select(*BRONZE_COLUMNS), table_path(base, "bronze_filled"))
+    held.unpersist()
+    sent.unpersist()
     streamed = table_path(base, "bronze_streamed")
     run_to_end(start_bronze(envelopes.where(~is_history(reached)), streamed, checkpoint_path(base, "bronze"), trigger))
     return [*parts, filled, streamed]

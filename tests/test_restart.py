@@ -9,12 +9,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hazardlake.config import ALERT_TOPIC, BRONZE_COLUMNS, DEDUP_KEYS
+from hazardlake.config import ALERT_TOPIC, BRONZE_COLUMNS, DEDUP_KEYS, ENVELOPE_SCHEMA
 from hazardlake.operators.history import change_station, readings_per_version, start_history, station_versions
 from hazardlake.operators.ingest import to_bronze
 from hazardlake.operators.layers import refine, star
 from hazardlake.plans import rule_change
-from hazardlake.plans.bronze_restart import read_parts, restart_bronze
+from hazardlake.plans.bronze_restart import read_parts, restart_bronze, sent_hours, stored_hours
 from hazardlake.sources.catalog import create_database
 from hazardlake.sources.compaction import create_fact_table
 from hazardlake.sources.tables import read_path, table_pattern, write_table
@@ -47,6 +47,29 @@ def test_restart_completes_any_table(spark, odd, base, kept):
     assert _rows(read_parts(spark, parts[:1])) == stored
 
 
+def test_restart_with_copies_retries_and_times_out_of_order(spark, base):
+    """Messages made up for the test: (partition, offset, minute, text); partition 2 has nothing stored."""
+    sent = [(0, 0, 5, "a"), (0, 1, 500, "ahead"), (0, 2, 7, "retry"), (0, 3, 7, "retry"), (0, 3, 7, "retry"), (0, 4, 7, None), (0, 5, 600, "b")]
+    sent += [(1, 0, 8, "a"), (1, 1, 61, "c"), (1, 2, 62, "d"), (1, 3, 63, "e"), (2, 0, 64, "f"), (2, 1, 900, "f")]
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(ALERT_TOPIC, p, o, start + dt.timedelta(minutes=m), None, text and text.encode()) for p, o, m, text in sent]
+    write_table(spark.createDataFrame(rows, ENVELOPE_SCHEMA), f"{base}/alert_messages.parquet")
+    messages = spark.read.parquet(f"{base}/alert_messages.parquet")
+    held = to_bronze(messages.where("(partition = 0 AND offset IN (0, 2)) OR (partition = 1 AND offset < 3 AND offset != 1)"))
+    topic = topic_stream(spark, "files", ALERT_TOPIC, path=table_pattern(base, "alert_messages"))
+    parts = restart_bronze(messages, topic, [write_table(held, f"{base}/bronze")], f"{base}/again")
+    assert _rows(read_parts(spark, parts)) == _rows(to_bronze(messages))
+    assert [read_parts(spark, [p]).count() for p in parts] == [4, 4, 4]
+
+
+def test_hours_are_compared_in_one_pass_without_shuffling_texts(spark, odd):
+    messages = spark.read.parquet(f"{odd}/alert_messages.parquet")
+    sent = sent_hours(messages, stored_hours(to_bronze(messages)))
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    # Spark sorts for an aggregate that carries texts.
+    assert plan.count("FileScan") == 1 and "SortAggregate" not in plan
+
+
 def test_readings_match_the_version_of_their_time(spark, odd, base):
     silver = spark.read.parquet(f"{odd}/silver_readings.parquet")
     days = [r[0] for r in silver.selectExpr("CAST(event_ts AS date)").distinct().sort(F.col("event_ts")).collect()]
