@@ -163,31 +163,30 @@ def hazard_sequences(silver: DataFrame, within_hours: int = SEQUENCE_HOURS, buck
     the span, so that no pair of readings is ever formed.
     """
     known = _critical(silver).where(F.col("region").isNotNull() & F.col("disaster_type").isNotNull())
-    instants = known.groupBy("region", "disaster_type", F.unix_micros("event_ts").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    types = instants.groupBy("region").agg(F.collect_set("disaster_type").alias("types"))
-    pairs = types.select("region", F.explode("types").alias("first_type"), "types")
-    pairs = pairs.select("region", "first_type", F.explode("types").alias("next_type")).where("first_type != next_type")
-
-    # A point counts readings of first_type, or asks for that count on behalf of next_type.
-    counted = instants.withColumnRenamed("disaster_type", "first_type").selectExpr(
-        "region", "first_type", "t", "n", "cast(null as string) as next_type", "0L as asks"
-    )
+    instants = known.groupBy("region", F.col("disaster_type").alias("next_type"), F.unix_micros("event_ts").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    types = instants.groupBy("region").agg(F.collect_set("next_type").alias("types"))
+
     span = within_hours * MICROS_PER_HOUR
-    probes = f"array(struct(t - 1 as t, n as asks), struct(t - {span} - 1 as t, -n as asks))"
-    asked = instants.withColumnRenamed("disaster_type", "next_type").join(pairs, ["region", "next_type"])
-    asked = asked.selectExpr("region", "first_type", "next_type", f"inline({probes})").withColumn("n", F.lit(0).cast("bigint"))
-    points = counted.unionByName(asked)
+    points = instants.selectExpr("region", "next_type", f"inline(array(struct(t, n, n as asks), struct(t - {span} as t, 0L as n, -n as asks)))")
+    # Points are shuffled once, by bucket, and meet their region's types only there. The number
+    # of partitions is given, since Spark would merge them by their size before that.
+    width = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = points.withColumn("bucket", floor_div(F.col("t"), bucket_micros)).repartition(width, "region", "bucket")
 
     series = ["region", "first_type"]
-    points = points.withColumn("bucket", floor_div(F.col("t"), bucket_micros))
-    # The default frame takes in all points of the same instant.
-    points = points.withColumn("local", F.sum("n").over(Window.partitionBy(*series, "bucket").orderBy("t")))
+    own = F.when(F.col("first_type") == F.col("next_type"), F.col("n")).otherwise(0)
+    totals = points.join(types, "region").withColumn("first_type", F.explode("types")).groupBy(*series, "bucket").agg(F.sum(own).alias("total"))
     earlier = Window.partitionBy(*series).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = points.groupBy(*series, "bucket").agg(F.sum("n").alias("total"))
     carried = totals.select(*series, "bucket", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried"))
-    asked = points.where(F.col("next_type").isNotNull()).join(carried, [*series, "bucket"])
-    follows = asked.groupBy(*series, "next_type").agg(F.sum(F.col("asks") * (F.col("local") + F.col("carried"))).alias("follow_ups"))
-    leads = follows.selectExpr("region", "first_type as next_type", "next_type as first_type", "follow_ups as lead_ups")
-    both = follows.join(leads, ["region", "first_type", "next_type"])
+
+    before = Window.partitionBy(*series, "bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    # A hash join keeps the points where they are and needs no sort; a bucket has a row for each type.
+    counted = points.join(carried.hint("shuffle_hash"), ["region", "bucket"]).withColumn("local", F.coalesce(F.sum(own).over(before), F.lit(0)))
+    asked = counted.where("first_type != next_type")
+    follows = asked.groupBy(*series, "next_type").agg(F.sum(F.col("asks") * (F.col("local") + F.col("carried"))).alias("n"))
+    # What follows the one leads the other.
+    sides = "struct(first_type, next_type, n as follow_ups, 0L as lead_ups), struct(next_type as first_type, first_type as next_type, 0L as follow_ups, n as lead_ups)"
+    both = follows.selectExpr("region", f"inline(array({sides}))").groupBy(*series, "next_type")
+    both = both.agg(F.sum("follow_ups").alias("follow_ups"), F.sum("lead_ups").alias("lead_ups"))
     total = F.col("follow_ups") + F.col("lead_ups")
     return both.select("*", F.when(total > 0, F.col("follow_ups") / total).alias("follow_share"))

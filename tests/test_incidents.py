@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -132,6 +133,23 @@ def test_sequences(spark, bucket):
     assert all(r["follow_share"] == (r[3] / (r[3] + r[4]) if r[3] + r[4] else None) for r in got)
 
 
+def test_sequences_shuffle_instants_before_they_meet_all_types(spark):
+    plan = incidents.hazard_sequences(_frame(spark, _made_up_rows(400)))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(region#\d+, bucket#", plan)
+    assert not re.search(r"hashpartitioning\(region#\d+, first_type#\d+, bucket#", plan)
+
+
+def test_sequences_of_one_type_or_at_one_instant(spark):
+    """A region with one type has no pair; readings at the same instant count in neither column."""
+    alone = [("north", "FLOOD", "DS1", 90, 1, START), ("north", "FLOOD", "DS1", 90, 1, START + dt.timedelta(hours=1))]
+    together = [("south", kind, "DS2", 90, 1, START) for kind in ("FLOOD", "FLOOD", "LANDSLIDE")]
+    edge = [("east", "FLOOD", "DS3", 90, 1, START), ("east", "LANDSLIDE", "DS3", 90, 1, START + dt.timedelta(hours=6))]
+    got = incidents.hazard_sequences(_frame(spark, alone + together + edge)).collect()
+    assert sorted(tuple(r) for r in got if r["region"] == "east") == [("east", "FLOOD", "LANDSLIDE", 1, 0, 1.0), ("east", "LANDSLIDE", "FLOOD", 0, 1, 0.0)]
+    assert sorted(tuple(r)[1:] for r in got if r["region"] == "south") == [("FLOOD", "LANDSLIDE", 0, 0, None), ("LANDSLIDE", "FLOOD", 0, 0, None)]
+    assert len(got) == 4
+
+
 def test_empty_history(spark):
     none = _frame(spark, [])
     for report in (incidents.disaster_incidents, incidents.critical_surge_hours, incidents.response_capacity, incidents.hazard_sequences):
